@@ -135,3 +135,186 @@ def family_promotion_means(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def holiday_window_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.holiday_window_dates(_wide(spark, source_dir))
+
+
+# ------------------------------------------------------------ quality checks
+
+
+def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each extract's columns against its declared schema."""
+    from shelfwise.schemas import DATASETS, source_schema
+    from shelfwise.sources.extracts import compare_schema, locate_extract
+
+    rows = []
+    for d in DATASETS:
+        path, fmt = locate_extract(spark, source_dir, d)
+        if fmt == "csv":
+            found = spark.read.option("header", True).csv(path).schema
+        else:
+            found = spark.read.parquet(path).schema
+        for c in compare_schema(found, source_schema(d)):
+            rows.append((d, c.column_name, c.position, c.expected_type, c.found_type, c.status))
+    schema = (
+        "dataset string, column_name string, position int, expected_type string, "
+        "found_type string, status string"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from shelfwise.schemas import DATASETS
+    from shelfwise.sources.extracts import read_extract
+
+    return {d: read_extract(spark, source_dir, d) for d in DATASETS}
+
+
+def date_text_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.operators.audits import date_text_check as check
+
+    raw = _raw(spark, source_dir)
+    parts = [check(raw[d], d) for d in ("store_sales", "daily_transactions", "oil_prices", "holiday_events")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def key_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.operators.audits import key_duplicate_audit as audit
+
+    return audit(_raw(spark, source_dir))
+
+
+def oil_null_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.operators.audits import oil_null_median as report
+    from shelfwise.sources.extracts import read_extract
+
+    return report(read_extract(spark, source_dir, "oil_prices"))
+
+
+def _describe(spark: SparkSession, source_dir: str, exact: bool) -> DataFrame:
+    from shelfwise.operators.profiling import describe_columns as describe
+
+    raw = _raw(spark, source_dir)
+    parts = [describe(df, d, exact=exact) for d, df in raw.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def describe_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _describe(spark, source_dir, exact=True)
+
+
+def describe_columns_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _describe(spark, source_dir, exact=False)
+
+
+def holiday_per_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.operators.consolidation import holiday_per_date as per_date
+    from shelfwise.plans.wide import clean_from_source
+
+    return per_date(clean_from_source(spark, source_dir, "holiday_events"))
+
+
+def daily_oil_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.operators.consolidation import daily_oil_filled as filled
+    from shelfwise.plans.wide import clean_from_source
+
+    sales = clean_from_source(spark, source_dir, "store_sales")
+    return filled(sales.select("date"), clean_from_source(spark, source_dir, "oil_prices"))
+
+
+def wide_null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.operators.profiling import null_percentages
+
+    return null_percentages(_wide(spark, source_dir))
+
+
+def join_coverage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.operators.audits import join_coverage_audit as audit
+    from shelfwise.plans.wide import clean_tables_from_source
+
+    c = clean_tables_from_source(spark, source_dir)
+    return audit(
+        c["store_sales"], c["stores"], c["daily_transactions"], c["oil_prices"], c["holiday_events"]
+    )
+
+
+def consolidation_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.operators.audits import consolidation_balance_check as check
+    from shelfwise.plans.wide import clean_tables_from_source, wide_from_clean
+
+    c = clean_tables_from_source(spark, source_dir)
+    return check(c["store_sales"], wide_from_clean(c))
+
+
+# ------------------------------------------------------------- stage jobs
+
+
+def _workspace(spark: SparkSession, label: str):
+    from shelfwise.plans.stages import Workspace
+    from shelfwise.session import new_run_dir
+
+    return Workspace(new_run_dir(spark, label))
+
+
+def ingest_raw_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.plans import stages
+
+    return stages.ingest_raw_extracts(spark, source_dir, _workspace(spark, "ingest"))
+
+
+def _clean_job(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
+    from shelfwise.plans import stages
+    from shelfwise.sources.extracts import read_extract
+
+    ws = _workspace(spark, f"clean-{dataset}")
+    raw = read_extract(spark, source_dir, dataset, keep_order=dataset in stages.ORDERED)
+    return stages.clean_dataset(spark, raw, dataset, ws)
+
+
+def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_job(spark, source_dir, "store_sales")
+
+
+def clean_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_job(spark, source_dir, "stores")
+
+
+def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_job(spark, source_dir, "daily_transactions")
+
+
+def clean_oil(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_job(spark, source_dir, "oil_prices")
+
+
+def clean_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_job(spark, source_dir, "holiday_events")
+
+
+def raw_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.plans import stages
+
+    ws = _workspace(spark, "raw-profiles")
+    return stages.record_raw_profiles(spark, _raw(spark, source_dir), ws.profiles)
+
+
+def clean_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.plans import stages
+    from shelfwise.plans.wide import clean_tables_from_source
+
+    ws = _workspace(spark, "clean-profiles")
+    return stages.record_clean_profiles(
+        spark, clean_tables_from_source(spark, source_dir), ws.profiles
+    )
+
+
+def consolidate_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.plans import stages
+    from shelfwise.plans.wide import clean_tables_from_source
+
+    ws = _workspace(spark, "consolidate")
+    return stages.consolidate_stage(spark, ws, clean_tables_from_source(spark, source_dir))

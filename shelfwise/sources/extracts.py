@@ -112,14 +112,7 @@ def read_extract(
             F.monotonically_increasing_id().bitwiseAND(F.lit(_RECORD_MASK)),
         ]
     else:
-        df = spark.read.parquet(path)
-        if check:
-            check_schema(df.schema, declared, dataset)
-        order_cols = [
-            F.col("_metadata.file_path"),
-            F.lit(0).cast("bigint"),
-            F.col("_metadata.row_index"),
-        ]
+        return read_parquet_extract(spark, path, dataset, keep_order, check)
     if keep_order:
         df = df.select(
             "*", *[c.alias(name) for c, name in zip(order_cols, ORDER_COLUMNS)]
@@ -127,6 +120,28 @@ def read_extract(
     return df
 
 
+def read_parquet_extract(
+    spark: SparkSession, path: str, dataset: str, keep_order: bool = False, check: bool = True
+) -> DataFrame:
+    """Read a Parquet extract (or a landed raw table) at ``path``.
+
+    The stored order is (file path, row within file); part files that
+    Spark writes are numbered in partition order, so a table landed with
+    its order kept reads back in the same order.
+    """
+    df = spark.read.parquet(path)
+    if check:
+        check_schema(df.schema, source_schema(dataset), dataset)
+    if keep_order:
+        df = df.select(
+            "*",
+            F.col("_metadata.file_path").alias(ORDER_COLUMNS[0]),
+            F.lit(0).cast("bigint").alias(ORDER_COLUMNS[1]),
+            F.col("_metadata.row_index").alias(ORDER_COLUMNS[2]),
+        )
+    return df
+
+
 def read_extracts(
     spark: SparkSession, source_dir: str, datasets, keep_order_for=("holiday_events",)
 ) -> dict[str, DataFrame]:
