@@ -11,8 +11,8 @@ lags AS (
     SELECT CAST(range AS INTEGER) AS lag_months FROM range(-6, 7)
 ),
 pairs AS (
-    SELECT l.lag_months, a.s, b.o
-    FROM lags l JOIN cut a ON true JOIN cut b ON b.t = a.t - l.lag_months
+    SELECT CAST(a.t - b.t AS INTEGER) AS lag_months, a.s, b.o
+    FROM cut a JOIN cut b ON a.t - b.t BETWEEN -6 AND 6
 )
 SELECT l.lag_months,
        COALESCE((SELECT count(*) FROM pairs p WHERE p.lag_months = l.lag_months AND p.s IS NOT NULL AND p.o IS NOT NULL), 0) AS pairs,
