@@ -20,7 +20,8 @@ def try_parse_date(c: Column | str) -> Column:
     """The date named by ``yyyy-MM-dd`` text, or null when the text is not
     exactly that form or names no calendar day (``2013-02-30``)."""
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT_PATTERN), F.try_to_date(c, DATE_FORMAT))
+    # The pattern fixes the form; the cast then rejects impossible days.
+    return F.when(c.rlike(DATE_TEXT_PATTERN), c.try_cast("date"))
 
 
 def is_bad_date_text(c: Column | str) -> Column:
@@ -36,12 +37,8 @@ def parse_date_strict(c: Column | str, what: str = "date") -> Column:
     setting: ``raise_error`` stops the task with the offending text.
     """
     c = _col(c)
-    parsed = try_parse_date(c)
-    return F.when(c.isNull(), F.lit(None).cast("date")).when(
-        parsed.isNotNull(), parsed
-    ).otherwise(
-        F.raise_error(F.concat(F.lit(f"bad {what} text: '"), c, F.lit("'")))
-    )
+    failure = F.raise_error(F.concat(F.lit(f"bad {what} text: '"), c, F.lit("'")))
+    return F.coalesce(try_parse_date(c), F.when(c.isNotNull(), failure).cast("date"))
 
 
 def year_month(c: Column | str) -> Column:

@@ -6,6 +6,8 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -74,6 +76,36 @@ def exact_mean(c: Column | str, scale: int = SUM_SCALE) -> Column:
     return safe_ratio(exact_sum(c, scale), F.count(_col(c)))
 
 
+#: Fractional digits kept when sums run over whole units (see :func:`to_units`).
+UNIT_DIGITS = 6
+_UNIT_SCALE = float(10**UNIT_DIGITS)
+_UNIT = Decimal(1).scaleb(-UNIT_DIGITS)
+
+
+def to_units(c: Column | str) -> Column:
+    """A double as a whole number of millionths (``bigint``), so sums over
+    fact rows run as exact integer additions inside generated code.
+
+    Exact for every value with at most six decimals (the scaled double is
+    then within far less than half a unit of a whole number, so ``rint``
+    lands on it); a value too large for a 64-bit count of millionths fails
+    the query under ANSI mode rather than wrapping.
+    """
+    return F.rint(_col(c) * F.lit(_UNIT_SCALE)).cast("bigint")
+
+
+def units_value(c: Column | str) -> Column:
+    """A count of millionths back as an exact ``decimal(38,6)``."""
+    return _col(c).cast(DecimalType(38, 0)) * F.lit(_UNIT)
+
+
+def units_total(c: Column | str) -> Column:
+    """Exact sum of a column of millionths, as ``decimal(38,6)``; null when
+    nothing is summed.  Runs on rolled-up rows, where the width of the
+    decimal costs little."""
+    return F.sum(_col(c).cast(DecimalType(38, 0))) * F.lit(_UNIT)
+
+
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation over the pairs where both values are present.
 

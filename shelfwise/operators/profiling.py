@@ -1,10 +1,9 @@
 """Profiles and column summaries of a table.
 
-Every profile is one aggregation pass plus, for duplicates, one grouping
-over all columns; both use partial aggregation, so a group of copies that
-holds a large share of the rows is collapsed inside each task before the
-shuffle.  Nothing is collected to the driver except the final one-row
-results.
+A profile is one grouping over all columns with partial aggregation, so a
+group of copies that holds a large share of the rows is collapsed inside
+each task before the shuffle.  Nothing is collected to the driver except
+the final one-row results.
 """
 
 from __future__ import annotations
@@ -43,12 +42,10 @@ def schema_listing(df: DataFrame) -> list[tuple[str, int, str]]:
     return [(f.name, i, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, 1)]
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """One row per column: its position and null count (NaN is not null)."""
-    counts = df.agg(
-        *[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in df.columns]
-    )
-    stacked = counts.select(
+def _stack_columns(df: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per column of ``df`` from a one-row frame holding its null
+    count under each column name and the row count under ``_rows``."""
+    return counts.select(
         F.inline(
             F.array(
                 *[
@@ -56,22 +53,40 @@ def null_counts(df: DataFrame) -> DataFrame:
                         F.lit(c).alias("column_name"),
                         F.lit(i).cast("int").alias("position"),
                         F.col(f"`{c}`").alias("null_count"),
+                        F.col("_rows").alias("_rows"),
                     )
                     for i, c in enumerate(df.columns, 1)
                 ]
             )
         )
     )
-    return stacked
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """One row per column: its position and null count (NaN is not null)."""
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(f"`{c}`").isNull()).cast("bigint").alias(c) for c in df.columns],
+    )
+    return _stack_columns(df, counts).drop("_rows")
 
 
 def null_percentages(df: DataFrame) -> DataFrame:
-    """Null count and percentage of rows per column; percentage is null for
-    an empty table."""
-    rows = df.agg(F.count(F.lit(1))).scalar()
-    return null_counts(df).withColumn(
-        "null_pct",
-        F.when(rows > 0, F.col("null_count").cast("double") / rows.cast("double") * F.lit(100.0)),
+    """Null count and percentage of rows per column, from one pass; the
+    percentage is null for an empty table."""
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(f"`{c}`").isNull()).cast("bigint").alias(c) for c in df.columns],
+    )
+    stacked = _stack_columns(df, counts)
+    return stacked.select(
+        "column_name",
+        "position",
+        "null_count",
+        F.when(
+            F.col("_rows") > 0,
+            F.col("null_count").cast("double") / F.col("_rows").cast("double") * F.lit(100.0),
+        ).alias("null_pct"),
     )
 
 
@@ -91,11 +106,16 @@ def profile(
 ) -> DataFrame:
     """A one-row profile record of a table.
 
-    ``min_date``/``max_date`` are ``yyyy-MM-dd`` text; a text date column is
-    compared as text, a date column as dates.  Tables without a date column
-    get nulls.
+    Computed from one grouping of the table over all its columns (which
+    the duplicate count needs anyway): each distinct row and its
+    multiplicity give the row count, null counts and date range too, so
+    the table is read and shuffled once.  ``min_date``/``max_date`` are
+    ``yyyy-MM-dd`` text; a text date column is compared as text, a date
+    column as dates.  Tables without a date column get nulls.
     """
     cols = df.columns
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
     types = F.create_map(
         *[x for f in df.schema.fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))]
     )
@@ -103,7 +123,10 @@ def profile(
         *[
             x
             for c in cols
-            for x in (F.lit(c), F.count_if(F.col(f"`{c}`").isNull()).cast("bigint"))
+            for x in (
+                F.lit(c),
+                F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), n)), F.lit(0)).cast("bigint"),
+            )
         ]
     )
     if date_column and date_column in cols:
@@ -111,14 +134,14 @@ def profile(
         max_date = F.max(date_column).cast("string")
     else:
         min_date = max_date = F.lit(None).cast("string")
-    return df.agg(
+    return groups.agg(
         F.lit(stage).alias("stage"),
         F.lit(dataset).alias("dataset"),
-        F.count(F.lit(1)).alias("row_count"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("row_count"),
         F.lit(len(cols)).cast("int").alias("column_count"),
         types.alias("types"),
         nulls.alias("null_counts"),
-        duplicate_rows(df).alias("duplicate_rows"),
+        F.coalesce(F.sum(F.when(n > 1, n)), F.lit(0)).cast("bigint").alias("duplicate_rows"),
         min_date.alias("min_date"),
         max_date.alias("max_date"),
     )

@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import in_months, year_month
-from shelfwise.functions.numeric import pct_change, pearson, r2, r3, safe_ratio
+from shelfwise.functions.numeric import (
+    pct_change,
+    pearson,
+    r2,
+    r3,
+    safe_ratio,
+    units_total,
+    units_value,
+)
 from shelfwise.operators.ranking import dense_rank_by, top_and_bottom, top_k
 from shelfwise.plans.rollups import WideRollups, as_rollups
 
@@ -39,9 +47,17 @@ def _dbl(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
+_ZERO = F.lit(0).cast("decimal(38,6)")
+
+
 def _sum0(c: str) -> Column:
-    """Exact decimal sum of a rollup column; 0 when nothing was summed."""
-    return F.coalesce(F.sum(c), F.lit(0).cast("decimal(38,6)"))
+    """Exact sum of a rollup column of millionths; 0 when nothing was summed."""
+    return F.coalesce(units_total(c), _ZERO)
+
+
+def _value0(c: str) -> Column:
+    """One rollup row's exact total; 0 when its sales were all null."""
+    return F.coalesce(units_value(c), _ZERO)
 
 
 def _mean(sum_col: str | Column, count_col: str | Column) -> Column:
@@ -61,7 +77,7 @@ def family_totals(src: DataFrame | WideRollups) -> DataFrame:
     """Per family: exact sales total (0 if all null) and wide rows."""
     fd = as_rollups(src).family_day
     return fd.groupBy("family").agg(
-        _sum0("sales_sum").alias("_total_dec"), F.sum("rows").alias("rows")
+        _sum0("sales_units").alias("_total_dec"), F.sum("rows").alias("rows")
     )
 
 
@@ -69,7 +85,8 @@ def family_sales_totals(src: DataFrame | WideRollups) -> DataFrame:
     """Every family with its total, share of all sales (two decimals), rows
     and rank (1 = highest total, ties by family)."""
     totals = family_totals(src)
-    grand = totals.agg(F.sum("_total_dec")).scalar()
+    # One row per family: the grand total is a window over those rows.
+    grand = F.sum("_total_dec").over(Window.partitionBy())
     out = totals.select(
         "family",
         _dbl("_total_dec").alias("total_sales"),
@@ -84,7 +101,8 @@ def family_share(src: DataFrame | WideRollups, k: int = FAMILY_SHARE_K) -> DataF
     """The ``k`` best-selling families and their share of all sales;
     ``top_pct`` is the rounded sum of the ``k`` rounded shares."""
     totals = family_totals(src)
-    grand = totals.agg(F.sum("_total_dec")).scalar()
+    # One row per family: the grand total is a window over those rows.
+    grand = F.sum("_total_dec").over(Window.partitionBy())
     shares = totals.select(
         "family",
         _dbl("_total_dec").alias("total_sales"),
@@ -106,7 +124,7 @@ def family_share(src: DataFrame | WideRollups, k: int = FAMILY_SHARE_K) -> DataF
 def store_totals(src: DataFrame | WideRollups) -> DataFrame:
     sd = as_rollups(src).store_day
     return sd.groupBy("store_nbr").agg(
-        _dbl(_sum0("sales_sum")).alias("total_sales"),
+        _dbl(_sum0("sales_units")).alias("total_sales"),
         F.sum("rows").alias("rows"),
         F.max("city").alias("city"),
         F.max("state").alias("state"),
@@ -137,7 +155,7 @@ def _geo_groups(src: DataFrame | WideRollups) -> DataFrame:
     per_store = sd.groupingSets(
         [["city", "store_nbr"], ["state", "store_nbr"]], "city", "state", "store_nbr"
     ).agg(
-        F.sum("sales_sum").alias("s"),
+        units_total("sales_units").alias("s"),
         F.sum("sales_count").alias("n"),
         F.sum("rows").alias("rows"),
         F.grouping("city").alias("_gc"),
@@ -182,7 +200,7 @@ def annual_growth(src: DataFrame | WideRollups) -> DataFrame:
     """Total sales per calendar year and growth from the first to the last."""
     fd = as_rollups(src).family_day
     yearly = fd.groupBy(F.year("date").alias("year")).agg(
-        _dbl(_sum0("sales_sum")).alias("total_sales")
+        _dbl(_sum0("sales_units")).alias("total_sales")
     )
     # One row per year.
     all_years = Window.partitionBy()
@@ -201,7 +219,7 @@ def annual_growth(src: DataFrame | WideRollups) -> DataFrame:
 def chain_daily(src: DataFrame | WideRollups) -> DataFrame:
     fd = as_rollups(src).family_day
     return fd.groupBy("date").agg(
-        _sum0("sales_sum").alias("_total_dec"),
+        _sum0("sales_units").alias("_total_dec"),
         F.sum("rows").alias("rows"),
         F.max("national").alias("national"),
     )
@@ -211,7 +229,7 @@ def chain_daily_totals(src: DataFrame | WideRollups) -> DataFrame:
     """Chain-wide sales per date with rows, stores, holiday flag and oil price."""
     sd = as_rollups(src).store_day
     return sd.groupBy("date").agg(
-        _dbl(_sum0("sales_sum")).alias("total_sales"),
+        _dbl(_sum0("sales_units")).alias("total_sales"),
         F.sum("rows").alias("rows"),
         F.countDistinct("store_nbr").alias("stores"),
         F.max("national").alias("national"),
@@ -271,8 +289,7 @@ def holiday_window_sales(
     r = as_rollups(src)
     window = holiday_window_dates(r, before, after).where("has_sales").select("date")
     fd = r.family_day.join(F.broadcast(window), "date", "left_semi")
-    total = F.coalesce(F.col("sales_sum"), F.lit(0).cast("decimal(28,6)"))
-    means = fd.groupBy("family").agg(r2(_dbl(F.avg(total))).alias("avg_sales"))
+    means = fd.groupBy("family").agg(r2(_dbl(F.avg(_value0("sales_units")))).alias("avg_sales"))
     return _side_output(means, "family", "avg_sales", k)
 
 
@@ -280,7 +297,7 @@ def family_holiday_means(src: DataFrame | WideRollups) -> DataFrame:
     """Per family: mean family-day sales on national holidays and on other
     days (unrounded) and the change."""
     fd = as_rollups(src).family_day
-    total = F.coalesce(F.col("sales_sum"), F.lit(0).cast("decimal(28,6)"))
+    total = _value0("sales_units")
     means = fd.groupBy("family").agg(
         _dbl(F.avg(F.when(F.col("national"), total))).alias("holiday_mean"),
         _dbl(F.avg(F.when(~F.col("national"), total))).alias("normal_mean"),
@@ -300,17 +317,17 @@ def promotion_comparison(src: DataFrame | WideRollups) -> DataFrame:
     """Mean sales per row with and without promotion, all families together."""
     fd = as_rollups(src).family_day
     return fd.agg(
-        r2(_mean(_dbl(F.sum("promo_sum")), F.sum("promo_count"))).alias("promo_avg"),
-        r2(_mean(_dbl(F.sum("nopromo_sum")), F.sum("nopromo_count"))).alias("no_promo_avg"),
+        r2(_mean(_dbl(units_total("promo_units")), F.sum("promo_count"))).alias("promo_avg"),
+        r2(_mean(_dbl(units_total("nopromo_units")), F.sum("nopromo_count"))).alias("no_promo_avg"),
     )
 
 
 def _family_promotion(src: DataFrame | WideRollups) -> DataFrame:
     fd = as_rollups(src).family_day
     return fd.groupBy("family").agg(
-        F.sum("promo_sum").alias("ps"),
+        units_total("promo_units").alias("ps"),
         F.sum("promo_count").alias("pn"),
-        F.sum("nopromo_sum").alias("us"),
+        units_total("nopromo_units").alias("us"),
         F.sum("nopromo_count").alias("un"),
         F.sum("promoted_rows").alias("promo_rows"),
         F.sum("unpromoted_rows").alias("no_promo_rows"),
@@ -342,21 +359,23 @@ def promotion_uplift(src: DataFrame | WideRollups, k: int = SIDE_K) -> DataFrame
     """The ``k`` families with the largest promotion uplift (from rounded
     means), with the overall uplift (from unrounded means)."""
     per = _family_promotion(src)
-    overall = per.agg(
-        r2(
-            pct_change(
-                _mean(_dbl(F.sum("ps")), F.sum("pn")), _mean(_dbl(F.sum("us")), F.sum("un"))
-            )
+    # One row per family: the overall means are windows over those rows.
+    everything = Window.partitionBy()
+    overall = r2(
+        pct_change(
+            _mean(_dbl(F.sum("ps").over(everything)), F.sum("pn").over(everything)),
+            _mean(_dbl(F.sum("us").over(everything)), F.sum("un").over(everything)),
         )
-    ).scalar()
+    )
     fam = per.select(
         "family",
         r2(
             pct_change(r2(_mean(_dbl("ps"), "pn")), r2(_mean(_dbl("us"), "un")))
         ).alias("uplift_pct"),
+        overall.alias("overall_uplift_pct"),
     ).where(F.col("uplift_pct").isNotNull())
     head = top_k(fam, [F.desc("uplift_pct"), F.asc("family")], k)
-    return head.select("rank", "family", "uplift_pct", overall.alias("overall_uplift_pct"))
+    return head.select("rank", "family", "uplift_pct", "overall_uplift_pct")
 
 
 # --------------------------------------------------------------------- oil
@@ -367,8 +386,8 @@ def monthly_sales_oil_series(src: DataFrame | WideRollups) -> DataFrame:
     (each day weighs by its rows; two decimals) and the row count."""
     fd = as_rollups(src).family_day
     return fd.groupBy(year_month("date").alias("year_month")).agg(
-        _dbl(_sum0("sales_sum")).alias("total_sales"),
-        r2(_mean(_dbl(F.sum("oil_sum")), F.sum("oil_count"))).alias("oil_price"),
+        _dbl(_sum0("sales_units")).alias("total_sales"),
+        r2(_mean(_dbl(units_total("oil_units")), F.sum("oil_count"))).alias("oil_price"),
         F.sum("rows").alias("rows"),
     )
 
@@ -447,10 +466,10 @@ def city_period_means(
     in_before = in_months("date", *before)
     in_after = in_months("date", *after)
     per = sd.where(in_before | in_after).groupBy("city").agg(
-        F.sum(F.when(in_before, F.col("sales_sum"))).alias("bs"),
+        units_total(F.when(in_before, F.col("sales_units"))).alias("bs"),
         F.sum(F.when(in_before, F.col("sales_count"))).alias("bn"),
         F.sum(F.when(in_before, F.col("rows"))).alias("brows"),
-        F.sum(F.when(in_after, F.col("sales_sum"))).alias("as_"),
+        units_total(F.when(in_after, F.col("sales_units"))).alias("as_"),
         F.sum(F.when(in_after, F.col("sales_count"))).alias("an"),
         F.sum(F.when(in_after, F.col("rows"))).alias("arows"),
     )
@@ -489,7 +508,7 @@ def store_ticket_table(src: DataFrame | WideRollups) -> DataFrame:
     """
     sd = as_rollups(src).store_day
     per = sd.groupBy("store_nbr").agg(
-        _dbl(_sum0("sales_sum")).alias("total_sales"),
+        _dbl(_sum0("sales_units")).alias("total_sales"),
         F.sum("row_transactions").alias("row_transactions"),
         F.sum("day_transactions").alias("store_day_transactions"),
     )
@@ -544,9 +563,7 @@ def family_day_totals(src: DataFrame | WideRollups) -> DataFrame:
     return fd.select(
         "date",
         "family",
-        _dbl(F.coalesce(F.col("sales_sum"), F.lit(0).cast("decimal(28,6)"))).alias(
-            "total_sales"
-        ),
+        _dbl(_value0("sales_units")).alias("total_sales"),
         "sales_count",
         "rows",
         "promoted_rows",
@@ -559,7 +576,7 @@ def store_month_totals(src: DataFrame | WideRollups) -> DataFrame:
     sd = as_rollups(src).store_day
     return sd.groupBy("store_nbr", year_month("date").alias("year_month")).agg(
         F.max("city").alias("city"),
-        _dbl(_sum0("sales_sum")).alias("total_sales"),
+        _dbl(_sum0("sales_units")).alias("total_sales"),
         F.sum("sales_count").alias("sales_count"),
         F.sum("rows").alias("rows"),
         F.sum("row_transactions").alias("row_transactions"),

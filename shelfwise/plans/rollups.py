@@ -2,8 +2,9 @@
 
 Each is one aggregation over the wide table with partial (map-side)
 aggregation, so a hot family or store is collapsed inside every task before
-the shuffle.  Sums are exact decimals; means are rebuilt later as
-``sum / count``, never as a mean of means.
+the shuffle.  Sums over fact rows are exact integer counts of millionths
+(fast primitive additions); sums over rollup rows are exact decimals.
+Means are rebuilt later as ``sum / count``, never as a mean of means.
 
 * ``family_day``: one row per (date, family).  Serves shares, yearly and
   daily totals, holiday and promotion analyses and the monthly oil series.
@@ -15,20 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from shelfwise.functions.numeric import SUM_SCALE
+from shelfwise.functions.numeric import to_units
 from shelfwise.operators.consolidation import national_holiday
 
-DEC = DecimalType(28, SUM_SCALE)
 
-
-def _dec(c) -> F.Column:
-    return (F.col(c) if isinstance(c, str) else c).cast(DEC)
-
-
-def _dec_sum(c) -> F.Column:
-    return F.sum(_dec(c))
+def _units_sum(c) -> F.Column:
+    return F.sum(to_units(c))
 
 
 def _count_if(cond) -> F.Column:
@@ -36,33 +30,33 @@ def _count_if(cond) -> F.Column:
 
 
 def family_day(wide: DataFrame) -> DataFrame:
-    """Per (date, family): exact sales sum and counts, split by promotion,
-    plus the date's national flag and oil sums."""
+    """Per (date, family): exact sales sums in millionths and counts, split
+    by promotion, plus the date's national flag and oil sums."""
     promoted = F.col("onpromotion") > F.lit(0)
     unpromoted = F.col("onpromotion") == F.lit(0)
     sales = F.col("sales")
     return wide.groupBy("date", "family").agg(
-        _dec_sum(sales).alias("sales_sum"),
+        _units_sum(sales).alias("sales_units"),
         F.count(sales).alias("sales_count"),
         F.count(F.lit(1)).alias("rows"),
         _count_if(promoted).alias("promoted_rows"),
         _count_if(unpromoted).alias("unpromoted_rows"),
-        _dec_sum(F.when(promoted, sales)).alias("promo_sum"),
+        _units_sum(F.when(promoted, sales)).alias("promo_units"),
         F.count(F.when(promoted, sales)).alias("promo_count"),
-        _dec_sum(F.when(unpromoted, sales)).alias("nopromo_sum"),
+        _units_sum(F.when(unpromoted, sales)).alias("nopromo_units"),
         F.count(F.when(unpromoted, sales)).alias("nopromo_count"),
         F.max(national_holiday()).alias("national"),
-        _dec_sum("oil_price").alias("oil_sum"),
+        _units_sum("oil_price").alias("oil_units"),
         F.count("oil_price").alias("oil_count"),
     )
 
 
 def store_day(wide: DataFrame) -> DataFrame:
-    """Per (store, date, city, state): exact sales sum, row counts, the
-    transactions summed over rows and the store-day's single value."""
+    """Per (store, date, city, state): exact sales sum in millionths, row
+    counts, the transactions summed over rows and the store-day's value."""
     sales = F.col("sales")
     return wide.groupBy("store_nbr", "date", "city", "state").agg(
-        _dec_sum(sales).alias("sales_sum"),
+        _units_sum(sales).alias("sales_units"),
         F.count(sales).alias("sales_count"),
         F.count(F.lit(1)).alias("rows"),
         F.sum("transactions").alias("row_transactions"),
