@@ -47,17 +47,18 @@ def _dbl(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
-_ZERO = F.lit(0).cast("decimal(38,6)")
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(38,6)")
 
 
 def _sum0(c: str) -> Column:
     """Exact sum of a rollup column of millionths; 0 when nothing was summed."""
-    return F.coalesce(units_total(c), _ZERO)
+    return F.coalesce(units_total(c), _zero())
 
 
 def _value0(c: str) -> Column:
     """One rollup row's exact total; 0 when its sales were all null."""
-    return F.coalesce(units_value(c), _ZERO)
+    return F.coalesce(units_value(c), _zero())
 
 
 def _mean(sum_col: str | Column, count_col: str | Column) -> Column:
