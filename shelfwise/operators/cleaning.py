@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_date_strict
-from shelfwise.operators.ranking import with_row_index
+from shelfwise.operators.ranking import with_stored_position
 from shelfwise.schemas import CLEAN_SPECS, CleanSpec, source_schema
 
 #: Hidden columns that carry a row's stored position (see
@@ -48,8 +48,7 @@ def impute_median(df: DataFrame, column: str) -> DataFrame:
 def add_stored_seq(df: DataFrame, name: str = "seq") -> DataFrame:
     """Number rows 0.. in the order the source stored them."""
     require_columns(df, ORDER_COLUMNS, "stored order")
-    order = [F.asc(c) for c in ORDER_COLUMNS]
-    return with_row_index(df, order, name, start=0)
+    return with_stored_position(df, *ORDER_COLUMNS, name=name, start=0)
 
 
 def clean_table(raw: DataFrame, spec: CleanSpec | str) -> DataFrame:

@@ -53,6 +53,37 @@ def with_row_index(
     )
 
 
+def with_stored_position(
+    df: DataFrame,
+    file_col: str,
+    block_col: str,
+    row_col: str,
+    name: str = "position",
+    start: int = 0,
+) -> DataFrame:
+    """Add ``name``: the row's position in the order the source stores rows,
+    given each row's file, split start within the file, and record number.
+
+    Rows of one split carry consecutive record numbers, so a position is
+    the split's offset (rows in all earlier splits) plus the record's
+    distance from the split's first record.  Only one row per split is
+    aggregated and broadcast; the table itself is never sorted.
+    """
+    splits = df.groupBy(file_col, block_col).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(row_col).alias("_base")
+    )
+    # One row per input split: bounded by the number of files and splits.
+    earlier = Window.orderBy(file_col, block_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        file_col, block_col, "_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return (
+        df.join(F.broadcast(offsets), [file_col, block_col])
+        .withColumn(name, F.col("_offset") + (F.col(row_col) - F.col("_base")) + F.lit(start))
+        .drop("_base", "_offset")
+    )
+
+
 def dense_rank_by(
     df: DataFrame, order: Sequence[Column], name: str = "rank"
 ) -> DataFrame:

@@ -318,3 +318,15 @@ def consolidate_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ws = _workspace(spark, "consolidate")
     return stages.consolidate_stage(spark, ws, clean_tables_from_source(spark, source_dir))
+
+
+def analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consolidate, write the wide table, and write the fourteen answers as
+    one JSON report; returns the report document."""
+    from shelfwise.plans import stages
+    from shelfwise.plans.report import run_report
+    from shelfwise.plans.wide import clean_tables_from_source
+
+    ws = _workspace(spark, "report")
+    wide = stages.consolidate_stage(spark, ws, clean_tables_from_source(spark, source_dir))
+    return run_report(spark, wide, ws.root)
