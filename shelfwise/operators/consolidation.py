@@ -97,13 +97,27 @@ def consolidate(
     Unmatched transactions become 0, unmatched holiday columns get the
     no-holiday labels, and the oil price is carried forward over sales dates.
     """
-    oil_daily = daily_oil_filled(sales.select("date"), oil).select("date", "oil_price")
-    hol = holiday_per_date(holidays).select("date", *HOLIDAY_COLUMNS)
+    oil_daily = daily_oil_filled(sales.select("date"), oil)
+    return widen(sales, stores, transactions, oil_daily, holiday_per_date(holidays))
+
+
+def widen(
+    sales: DataFrame,
+    stores: DataFrame,
+    transactions: DataFrame,
+    oil_daily: DataFrame,
+    holiday_dates: DataFrame,
+) -> DataFrame:
+    """Join sales rows (a batch or a stream) with ready lookups: stores,
+    transactions, the per-date oil price of :func:`daily_oil_filled` and
+    the per-date event of :func:`holiday_per_date`."""
+    oil_cols = oil_daily.select("date", "oil_price")
+    hol = holiday_dates.select("date", *HOLIDAY_COLUMNS)
     wide = (
         sales.join(stores, "store_nbr", "left")
         .join(transactions, ["date", "store_nbr"], "left")
         # One row per calendar date: bounded, safe to broadcast.
-        .join(F.broadcast(oil_daily), "date", "left")
+        .join(F.broadcast(oil_cols), "date", "left")
         .join(F.broadcast(hol), "date", "left")
     )
     wide = wide.fillna({"transactions": 0, **NO_HOLIDAY_FILL})

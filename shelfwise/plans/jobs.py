@@ -330,3 +330,30 @@ def analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _workspace(spark, "report")
     wide = stages.consolidate_stage(spark, ws, clean_tables_from_source(spark, source_dir))
     return run_report(spark, wide, ws.root)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_wide_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.session import new_run_dir
+    from shelfwise.streaming.sales_stream import wide_append_stream
+
+    run = new_run_dir(spark, "stream-wide")
+    return wide_append_stream(spark, source_dir, f"{run}/wide", f"{run}/checkpoint")
+
+
+def stream_daily_family_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.session import new_run_dir
+    from shelfwise.streaming.sales_stream import daily_family_totals_stream
+
+    run = new_run_dir(spark, "stream-family")
+    return daily_family_totals_stream(spark, source_dir, f"{run}/totals", f"{run}/checkpoint")
+
+
+def stream_store_day_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.session import new_run_dir
+    from shelfwise.streaming.sales_stream import store_day_totals_stream
+
+    run = new_run_dir(spark, "stream-store-day")
+    return store_day_totals_stream(spark, source_dir, f"{run}/totals", f"{run}/checkpoint")
