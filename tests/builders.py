@@ -15,7 +15,9 @@ def day(n: int) -> str:
     return (D0 + datetime.timedelta(days=n - 1)).isoformat()
 
 
-def write_extracts(spark, folder, sales=(), stores=(), transactions=(), oil=(), holidays=()):
+def write_extracts(
+    spark, folder, sales=(), stores=(), transactions=(), oil=(), holidays=(), skip=()
+):
     tables = {
         "store_sales": sales,
         "stores": stores,
@@ -24,6 +26,8 @@ def write_extracts(spark, folder, sales=(), stores=(), transactions=(), oil=(),
         "holiday_events": holidays,
     }
     for name, rows in tables.items():
+        if name in skip:
+            continue
         (
             spark.createDataFrame(list(rows), source_schema(name))
             .coalesce(1)
