@@ -103,6 +103,9 @@ def read_extract(
             .option("escape", '"')
             .option("mode", "FAILFAST")
             .option("enforceSchema", False)
+            # Text is kept exactly as stored, spaces included.
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .schema(declared)
             .csv(path)
         )
@@ -112,40 +115,12 @@ def read_extract(
             F.monotonically_increasing_id().bitwiseAND(F.lit(_RECORD_MASK)),
         ]
     else:
-        df = read_parquet_extract(spark, path, dataset, keep_order, check)
-        if dataset not in LARGE:
-            return df
-        position = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-        return spread_if_narrow(df, position)
+        return read_parquet_extract(spark, path, dataset, keep_order, check)
     if keep_order:
         df = df.select(
             "*", *[c.alias(name) for c, name in zip(order_cols, ORDER_COLUMNS)]
         )
-    return spread_if_narrow(df) if dataset in LARGE else df
-
-
-#: Extracts that carry the fact's volume; their scans are spread over all
-#: cores when the files hold fewer splits than the cluster has cores.
-LARGE = ("store_sales", "daily_transactions")
-
-
-def spread_if_narrow(df: DataFrame, position: list | None = None) -> DataFrame:
-    """Spread a scan over every core when it yields fewer partitions than
-    the cluster's default parallelism (a small table stored in a few row
-    groups).  A large table already has more splits than cores, so this
-    never adds a shuffle at scale.
-
-    Rows are hashed on their stored position (file and row), which is
-    unique per row: copies of one row and hot keys spread evenly, and a
-    retried task sends every row to the same place without the local sort
-    a round-robin repartition needs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if position is None:
-        return df.repartition(cores)
-    return df.repartition(cores, F.xxhash64(*position))
+    return df
 
 
 def read_parquet_extract(
