@@ -178,9 +178,14 @@ def _exact_quartiles(df: DataFrame, numeric: list[str], dataset: str) -> DataFra
 
     All values of all numeric columns are sorted once, range partitioned,
     and numbered with :func:`with_row_index`; only the two ranks around each
-    quartile are kept.  No task ever holds a whole column.
+    quartile are kept.  No task ever holds a whole column or all copies of
+    one value.
     """
+    # Each source row's own id breaks ties, so a value shared by many rows
+    # (a column that is mostly 0) is spread over several range partitions
+    # instead of landing in one task.
     values = df.select(
+        F.monotonically_increasing_id().alias("_row"),
         F.explode(
             F.array(
                 *[
@@ -188,9 +193,9 @@ def _exact_quartiles(df: DataFrame, numeric: list[str], dataset: str) -> DataFra
                     for c in numeric
                 ]
             )
-        ).alias("x")
-    ).select("x.column_name", "x.v").where(F.col("v").isNotNull())
-    indexed = with_row_index(values, [F.asc("column_name"), F.asc("v")], "_i")
+        ).alias("x"),
+    ).select("x.column_name", "x.v", "_row").where(F.col("v").isNotNull())
+    indexed = with_row_index(values, [F.asc("column_name"), F.asc("v"), F.asc("_row")], "_i")
     bounds = indexed.groupBy("column_name").agg(
         F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

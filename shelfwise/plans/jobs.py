@@ -163,9 +163,9 @@ def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     from shelfwise.schemas import DATASETS
-    from shelfwise.sources.extracts import read_extract
+    from shelfwise.sources.extracts import read_extracts
 
-    return {d: read_extract(spark, source_dir, d) for d in DATASETS}
+    return read_extracts(spark, source_dir, DATASETS)
 
 
 def date_text_check(spark: SparkSession, source_dir: str) -> DataFrame:

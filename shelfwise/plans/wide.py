@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.cleaning import clean_table
@@ -17,7 +19,11 @@ def clean_from_source(spark: SparkSession, source_dir: str, dataset: str) -> Dat
 
 
 def clean_tables_from_source(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {d: clean_from_source(spark, source_dir, d) for d in DATASETS}
+    """All five clean tables.  Their schema checks read file footers through
+    small Spark jobs; the five are independent, so they run side by side."""
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        built = pool.map(lambda d: clean_from_source(spark, source_dir, d), DATASETS)
+        return dict(zip(DATASETS, built))
 
 
 def wide_from_clean(clean: dict[str, DataFrame]) -> DataFrame:

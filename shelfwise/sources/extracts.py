@@ -8,6 +8,7 @@ the rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,9 +147,12 @@ def read_parquet_extract(
 
 
 def read_extracts(
-    spark: SparkSession, source_dir: str, datasets, keep_order_for=("holiday_events",)
+    spark: SparkSession, source_dir: str, datasets, keep_order_for=()
 ) -> dict[str, DataFrame]:
-    return {
-        d: read_extract(spark, source_dir, d, keep_order=d in keep_order_for)
-        for d in datasets
-    }
+    """Several extracts at once; their footer reads run side by side."""
+    datasets = list(datasets)
+    with ThreadPoolExecutor(max_workers=max(1, len(datasets))) as pool:
+        built = pool.map(
+            lambda d: read_extract(spark, source_dir, d, keep_order=d in keep_order_for), datasets
+        )
+        return dict(zip(datasets, built))
