@@ -172,82 +172,85 @@ def _text_of(c: Column, dt) -> Column:
     return c.cast("string")
 
 
-def _exact_quartiles(df: DataFrame, numeric: list[str], dataset: str) -> DataFrame:
-    """Exact quartiles of every numeric column, interpolated between the
-    two nearest ranks (position ``p * (count - 1)``).
-
-    All values of all numeric columns are sorted once, range partitioned,
-    and numbered with :func:`with_row_index`; only the two ranks around each
-    quartile are kept.  No task ever holds a whole column or all copies of
-    one value.
+def _numeric_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if _is_numeric(f.dataType)]
+
+
+def exact_quartiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """Exact quartiles of every numeric column of every table, interpolated
+    between the two nearest ranks (position ``p * (count - 1)``).
+
+    The values of all tables and columns are sorted together once, range
+    partitioned, and numbered with :func:`with_row_index`; only the two
+    ranks around each quartile are kept.  No task ever holds a whole column
+    or all copies of one value.
     """
-    # Each source row's own id breaks ties, so a value shared by many rows
-    # (a column that is mostly 0) is spread over several range partitions
-    # instead of landing in one task.
-    values = df.select(
-        F.monotonically_increasing_id().alias("_row"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v"))
-                    for c in numeric
-                ]
-            )
-        ).alias("x"),
-    ).select("x.column_name", "x.v", "_row").where(F.col("v").isNotNull())
-    indexed = with_row_index(values, [F.asc("column_name"), F.asc("v"), F.asc("_row")], "_i")
-    bounds = indexed.groupBy("column_name").agg(
-        F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_n")
+    parts = []
+    for dataset, df in tables.items():
+        numeric = _numeric_columns(df)
+        if not numeric:
+            continue
+        # Each source row's own id breaks ties, so a value shared by many
+        # rows (a column that is mostly 0) spreads over several range
+        # partitions instead of landing in one task.
+        parts.append(
+            df.select(
+                F.monotonically_increasing_id().alias("_row"),
+                F.explode(
+                    F.array(
+                        *[
+                            F.struct(
+                                F.lit(c).alias("column_name"),
+                                F.col(f"`{c}`").cast("double").alias("v"),
+                            )
+                            for c in numeric
+                        ]
+                    )
+                ).alias("x"),
+            ).select(F.lit(dataset).alias("dataset"), "x.column_name", "x.v", "_row")
+        )
+    keys = ["dataset", "column_name"]
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
+    values = values.where(F.col("v").isNotNull())
+    indexed = with_row_index(
+        values, [F.asc("dataset"), F.asc("column_name"), F.asc("v"), F.asc("_row")], "_i"
     )
+    bounds = indexed.groupBy(*keys).agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_n"))
     wanted = bounds.select(
-        "column_name",
-        "_first",
-        F.explode(
-            F.array(*[F.lit(p) for p in QUARTILES])
-        ).alias("p"),
-        "_n",
+        *keys, "_first", "_n", F.explode(F.array(*[F.lit(p) for p in QUARTILES])).alias("p")
     ).select(
-        "column_name",
+        *keys,
         "p",
         (F.col("p") * (F.col("_n") - 1)).alias("_pos"),
-        "_first",
-    ).select(
-        "column_name",
-        "p",
-        "_pos",
-        (F.col("_first") + F.floor("_pos")).alias("_lo"),
-        (F.col("_first") + F.ceil("_pos")).alias("_hi"),
+        (F.col("_first") + F.floor(F.col("p") * (F.col("_n") - 1))).alias("_lo"),
+        (F.col("_first") + F.ceil(F.col("p") * (F.col("_n") - 1))).alias("_hi"),
     )
     # At most six ranks per column: a bounded lookup.
-    picks = wanted.select("column_name", F.explode(F.array("_lo", "_hi")).alias("_i")).distinct()
-    picked = indexed.join(F.broadcast(picks), ["column_name", "_i"])
-    lo = picked.select("column_name", F.col("_i").alias("_lo"), F.col("v").alias("v_lo"))
-    hi = picked.select("column_name", F.col("_i").alias("_hi"), F.col("v").alias("v_hi"))
-    q = wanted.join(lo, ["column_name", "_lo"]).join(hi, ["column_name", "_hi"])
+    picks = wanted.select(F.explode(F.array("_lo", "_hi")).alias("_i")).distinct()
+    picked = indexed.join(F.broadcast(picks), "_i").select("_i", "v")
+    lo = picked.select(F.col("_i").alias("_lo"), F.col("v").alias("v_lo"))
+    hi = picked.select(F.col("_i").alias("_hi"), F.col("v").alias("v_hi"))
+    q = wanted.join(F.broadcast(lo), "_lo").join(F.broadcast(hi), "_hi")
     q = q.select(
-        "column_name",
+        *keys,
         "p",
         (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("_pos") - F.floor("_pos"))).alias("q"),
     )
-    return q.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(n) for p, n in zip(QUARTILES, ("q25", "median", "q75"))]
+    return q.groupBy(*keys).agg(
+        *[
+            F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(n)
+            for p, n in zip(QUARTILES, ("q25", "median", "q75"))
+        ]
     )
 
 
-def describe_columns(
-    df: DataFrame, dataset: str, exact: bool = True, accuracy: int = 10000
-) -> DataFrame:
-    """Summary statistics per column: count, nulls, mean, sample standard
-    deviation, quartiles (numeric columns only), min and max as text.
-
-    ``exact=False`` uses ``percentile_approx`` with ``accuracy`` (relative
-    rank error ``1/accuracy``), which needs bounded memory per task and no
-    sort; the other statistics stay exact.
-    """
-    fields = df.schema.fields
-    numeric = [f.name for f in fields if _is_numeric(f.dataType)]
+def _column_summaries(df: DataFrame, dataset: str, approx_accuracy: int | None) -> DataFrame:
+    """One row per column: counts, mean, deviation, min and max as text,
+    and approximate quartiles when ``approx_accuracy`` is given."""
     aggs = []
-    for f in fields:
+    for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         num = _is_numeric(f.dataType)
         stats = [
@@ -259,24 +262,47 @@ def describe_columns(
             _text_of(F.min(c), f.dataType).alias("min"),
             _text_of(F.max(c), f.dataType).alias("max"),
         ]
-        if not exact:
-            if num:
-                qs = F.percentile_approx(c.cast("double"), list(QUARTILES), accuracy)
-                stats += [qs[0].alias("q25"), qs[1].alias("median"), qs[2].alias("q75")]
-            else:
-                stats += [F.lit(None).cast("double").alias(n) for n in ("q25", "median", "q75")]
+        if approx_accuracy is not None and num:
+            qs = F.percentile_approx(c.cast("double"), list(QUARTILES), approx_accuracy)
+            stats += [qs[0].alias("q25"), qs[1].alias("median"), qs[2].alias("q75")]
+        else:
+            stats += [F.lit(None).cast("double").alias(n) for n in ("q25", "median", "q75")]
         aggs.append(F.struct(*stats))
     summary = df.agg(F.array(*aggs).alias("_cols")).select(F.inline("_cols"))
-    summary = summary.withColumn("dataset", F.lit(dataset))
-    if exact:
-        if numeric:
-            quartiles = _exact_quartiles(df, numeric, dataset)
-            summary = summary.join(quartiles, "column_name", "left")
-        else:
-            summary = summary.select(
-                "*", *[F.lit(None).cast("double").alias(n) for n in ("q25", "median", "q75")]
-            )
-    return summary.select(
-        "dataset", "column_name", "count", "null_count", "mean", "std",
-        "min", "q25", "median", "q75", "max",
-    )
+    return summary.withColumn("dataset", F.lit(dataset))
+
+
+DESCRIBE_COLUMNS = (
+    "dataset", "column_name", "count", "null_count", "mean", "std",
+    "min", "q25", "median", "q75", "max",
+)
+
+
+def describe_tables(
+    tables: dict[str, DataFrame], exact: bool = True, accuracy: int = 10000
+) -> DataFrame:
+    """Summary statistics for every column of every table: count, nulls,
+    mean, sample standard deviation, quartiles (numeric columns only), and
+    min and max as text.
+
+    ``exact=False`` uses ``percentile_approx`` with ``accuracy`` (relative
+    rank error ``1/accuracy``), which needs bounded memory per task and no
+    sort; the other statistics stay exact.
+    """
+    summaries = None
+    for dataset, df in tables.items():
+        part = _column_summaries(df, dataset, None if exact else accuracy)
+        summaries = part if summaries is None else summaries.unionByName(part)
+    if exact and any(_numeric_columns(df) for df in tables.values()):
+        quartiles = exact_quartiles(tables)
+        summaries = summaries.drop("q25", "median", "q75").join(
+            quartiles, ["dataset", "column_name"], "left"
+        )
+    return summaries.select(*DESCRIBE_COLUMNS)
+
+
+def describe_columns(
+    df: DataFrame, dataset: str, exact: bool = True, accuracy: int = 10000
+) -> DataFrame:
+    """:func:`describe_tables` for a single table."""
+    return describe_tables({dataset: df}, exact, accuracy)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import materialize
+
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the record number within the partition in the lower 33 bits.
 _RECORD_BITS = 33
@@ -35,6 +37,9 @@ def with_row_index(
         F.shiftrightunsigned("_mid", _RECORD_BITS).alias("_part"),
         (F.col("_mid").bitwiseAND(F.lit(_RECORD_MASK))).alias("_rec"),
     ).drop("_mid")
+    # The counts and the numbered rows must come from one execution of the
+    # sort; storing it once also spares sorting twice.
+    tagged = materialize(tagged)
     # One row per partition of the sort: bounded by the partition count.
     offsets = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = offsets.select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import analyses
+from shelfwise.plans.rollups import WideRollups
 from shelfwise.plans.wide import wide_from_source
 
 
@@ -17,124 +18,131 @@ def _wide(spark: SparkSession, source_dir: str) -> DataFrame:
     return wide_from_source(spark, source_dir)
 
 
+def _rollups(spark: SparkSession, source_dir: str, shared: bool = False) -> WideRollups:
+    """The rollups of the wide table.  ``shared`` stores each rollup once
+    for jobs that read it several times (each read is pruned differently,
+    so Spark would otherwise recompute the wide table for every read)."""
+    return WideRollups(wide_from_source(spark, source_dir), materialize=shared)
+
+
 def family_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.family_share(_wide(spark, source_dir))
+    return analyses.family_share(_rollups(spark, source_dir))
 
 
 def store_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.store_ranking(_wide(spark, source_dir))
+    return analyses.store_ranking(_rollups(spark, source_dir))
 
 
 def geo_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.geo_leaders(_wide(spark, source_dir))
+    return analyses.geo_leaders(_rollups(spark, source_dir))
 
 
 def annual_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.annual_growth(_wide(spark, source_dir))
+    return analyses.annual_growth(_rollups(spark, source_dir))
 
 
 def holiday_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.holiday_impact(_wide(spark, source_dir))
+    return analyses.holiday_impact(_rollups(spark, source_dir))
 
 
 def holiday_window_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.holiday_window_sales(_wide(spark, source_dir))
+    return analyses.holiday_window_sales(_rollups(spark, source_dir, shared=True))
 
 
 def holiday_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.holiday_sensitivity(_wide(spark, source_dir))
+    return analyses.holiday_sensitivity(_rollups(spark, source_dir))
 
 
 def promotion_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.promotion_comparison(_wide(spark, source_dir))
+    return analyses.promotion_comparison(_rollups(spark, source_dir))
 
 
 def promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.promotion_uplift(_wide(spark, source_dir))
+    return analyses.promotion_uplift(_rollups(spark, source_dir))
 
 
 def oil_sales_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.oil_sales_correlation(_wide(spark, source_dir))
+    return analyses.oil_sales_correlation(_rollups(spark, source_dir))
 
 
 def oil_sales_best_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.oil_sales_best_lag(_wide(spark, source_dir))
+    return analyses.oil_sales_best_lag(_rollups(spark, source_dir, shared=True))
 
 
 def oil_lag_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.oil_lag_correlations(_wide(spark, source_dir))
+    return analyses.oil_lag_correlations(_rollups(spark, source_dir, shared=True))
 
 
 def monthly_sales_oil_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.monthly_sales_oil_series(_wide(spark, source_dir))
+    return analyses.monthly_sales_oil_series(_rollups(spark, source_dir))
 
 
 def city_period_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.city_period_change(_wide(spark, source_dir))
+    return analyses.city_period_change(_rollups(spark, source_dir))
 
 
 def city_period_means(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.city_period_means(_wide(spark, source_dir))
+    return analyses.city_period_means(_rollups(spark, source_dir))
 
 
 def transactions_sales_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.transactions_sales_correlation(_wide(spark, source_dir), grain="row")
+    return analyses.transactions_sales_correlation(_rollups(spark, source_dir), grain="row")
 
 
 def transactions_sales_correlation_store_day(
     spark: SparkSession, source_dir: str
 ) -> DataFrame:
     return analyses.transactions_sales_correlation(
-        _wide(spark, source_dir), grain="store_day"
+        _rollups(spark, source_dir), grain="store_day"
     )
 
 
 def average_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.average_ticket(_wide(spark, source_dir), grain="row")
+    return analyses.average_ticket(_rollups(spark, source_dir), grain="row")
 
 
 def average_ticket_store_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.average_ticket(_wide(spark, source_dir), grain="store_day")
+    return analyses.average_ticket(_rollups(spark, source_dir), grain="store_day")
 
 
 def store_ticket_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.store_ticket_table(_wide(spark, source_dir))
+    return analyses.store_ticket_table(_rollups(spark, source_dir))
 
 
 def family_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.family_sales_totals(_wide(spark, source_dir))
+    return analyses.family_sales_totals(_rollups(spark, source_dir))
 
 
 def store_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.store_sales_totals(_wide(spark, source_dir))
+    return analyses.store_sales_totals(_rollups(spark, source_dir))
 
 
 def geo_mean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.geo_mean_sales(_wide(spark, source_dir))
+    return analyses.geo_mean_sales(_rollups(spark, source_dir))
 
 
 def family_day_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.family_day_totals(_wide(spark, source_dir))
+    return analyses.family_day_totals(_rollups(spark, source_dir))
 
 
 def chain_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.chain_daily_totals(_wide(spark, source_dir))
+    return analyses.chain_daily_totals(_rollups(spark, source_dir))
 
 
 def store_month_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.store_month_totals(_wide(spark, source_dir))
+    return analyses.store_month_totals(_rollups(spark, source_dir))
 
 
 def family_holiday_means(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.family_holiday_means(_wide(spark, source_dir))
+    return analyses.family_holiday_means(_rollups(spark, source_dir))
 
 
 def family_promotion_means(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.family_promotion_means(_wide(spark, source_dir))
+    return analyses.family_promotion_means(_rollups(spark, source_dir))
 
 
 def holiday_window_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.holiday_window_dates(_wide(spark, source_dir))
+    return analyses.holiday_window_dates(_rollups(spark, source_dir, shared=True))
 
 
 # ------------------------------------------------------------ quality checks
@@ -193,14 +201,9 @@ def oil_null_median(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _describe(spark: SparkSession, source_dir: str, exact: bool) -> DataFrame:
-    from shelfwise.operators.profiling import describe_columns as describe
+    from shelfwise.operators.profiling import describe_tables
 
-    raw = _raw(spark, source_dir)
-    parts = [describe(df, d, exact=exact) for d, df in raw.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return describe_tables(_raw(spark, source_dir), exact=exact)
 
 
 def describe_columns(spark: SparkSession, source_dir: str) -> DataFrame:

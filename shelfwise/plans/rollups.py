@@ -69,26 +69,35 @@ def store_day(wide: DataFrame) -> DataFrame:
 class WideRollups:
     """The wide table and its two rollups, built once and shared.
 
-    ``persist_to`` writes both rollups under a folder and reads them back,
-    so a report that runs many analyses computes them a single time and a
-    lost executor does not recompute the joins.
+    With ``materialize`` each rollup is checkpointed to the shared folder
+    the first time it is used, so a query that reads a rollup several times
+    (and Catalyst prunes each read differently) computes the wide table
+    once.  ``persist_to`` writes both rollups as tables under a folder.
     """
 
-    def __init__(self, wide: DataFrame):
+    def __init__(self, wide: DataFrame, materialize: bool = False):
         self.wide = wide
+        self.materialize = materialize
         self._family_day: DataFrame | None = None
         self._store_day: DataFrame | None = None
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        from shelfwise.session import materialize
+
+        return materialize(df)
+
     @property
     def family_day(self) -> DataFrame:
         if self._family_day is None:
-            self._family_day = family_day(self.wide)
+            self._family_day = self._keep(family_day(self.wide))
         return self._family_day
 
     @property
     def store_day(self) -> DataFrame:
         if self._store_day is None:
-            self._store_day = store_day(self.wide)
+            self._store_day = self._keep(store_day(self.wide))
         return self._store_day
 
     def persist_to(self, folder: str) -> "WideRollups":

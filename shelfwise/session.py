@@ -52,6 +52,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared
+    folder and read it back, cutting its lineage: later references reuse
+    the stored rows instead of recomputing the plan, and a lost executor's
+    share is read back rather than rebuilt from the extracts."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, "kept")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark)}/shelfwise/{label}-{uuid.uuid4().hex[:12]}"

@@ -71,3 +71,22 @@ def test_consolidation_keeps_rows_and_total_without_repeats(spark, data_dir):
     audit = {r.check_name: r.rows for r in jobs.join_coverage_audit(spark, src).collect()}
     bal = jobs.consolidation_balance_check(spark, src).first()
     assert bal.extra_rows == audit["extra_from_store_repeats"] + audit["extra_from_store_day_repeats"]
+
+
+def test_approximate_quartiles_are_column_values_near_the_exact_rank(spark, data_dir):
+    import bisect
+
+    from shelfwise.operators.profiling import describe_columns
+    from shelfwise.sources.extracts import read_extract
+
+    raw = read_extract(spark, os.path.join(data_dir, "sf0.01"), "store_sales")
+    approx = {r.column_name: r for r in describe_columns(raw, "store_sales", exact=False).collect()}
+    for col in ("id", "store_nbr", "sales", "onpromotion"):
+        values = sorted(float(r[0]) for r in raw.select(col).collect() if r[0] is not None)
+        n = len(values)
+        for p, got in ((0.25, approx[col].q25), (0.5, approx[col].median), (0.75, approx[col].q75)):
+            assert got in set(values)
+            lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got) - 1
+            target = p * (n - 1)
+            distance = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
+            assert distance <= 0.01 * n
