@@ -184,6 +184,24 @@ def clean_dataset(spark: SparkSession, raw: DataFrame, dataset: str, ws: Workspa
 # ------------------------------------------------------------ consolidation
 
 
+def cluster_by_date(wide: DataFrame) -> DataFrame:
+    """Lay the wide table out in date order: range partitioned and sorted
+    on the date, so each file covers a narrow span of days and readers of a
+    period skip the rest by the files' min/max statistics.
+
+    Store, family and id follow the date in the range key, so a single hot
+    date spreads over several partitions; a row number from the scan breaks
+    the last ties, so even a large group of identical copies is split.
+    """
+    order = [F.col("date"), F.col("store_nbr"), F.col("family"), F.col("id"), F.col("_pos")]
+    return (
+        wide.withColumn("_pos", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .drop("_pos")
+    )
+
+
 def read_clean(spark: SparkSession, ws: Workspace) -> dict[str, DataFrame]:
     return {d: read_table(spark, ws.clean(d)) for d in DATASETS}
 
@@ -196,7 +214,7 @@ def consolidate_stage(spark: SparkSession, ws: Workspace, clean: dict[str, DataF
         clean["store_sales"], clean["stores"], clean["daily_transactions"],
         clean["oil_prices"], clean["holiday_events"],
     )
-    write_table(wide, ws.wide)
+    write_table(cluster_by_date(wide), ws.wide)
     written = read_table(spark, ws.wide)
     write_table(null_percentages(written).coalesce(1), ws.null_audit)
     for row in read_table(spark, ws.null_audit).collect():
