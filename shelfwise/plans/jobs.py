@@ -324,15 +324,13 @@ def consolidate_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def analysis_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Consolidate, write the wide table, and write the fourteen answers as
-    one JSON report; returns the report document."""
-    from shelfwise.plans import stages
+    """Roll the wide table up once, answer the fourteen questions from the
+    rollups and write them as one JSON report; returns the report document.
+    (The flow writes the wide table itself in its consolidation stage.)"""
     from shelfwise.plans.report import run_report
-    from shelfwise.plans.wide import clean_tables_from_source
 
     ws = _workspace(spark, "report")
-    wide = stages.consolidate_stage(spark, ws, clean_tables_from_source(spark, source_dir))
-    return run_report(spark, wide, ws.root)
+    return run_report(spark, wide_from_source(spark, source_dir), ws.root)
 
 
 # ---------------------------------------------------------------- streams

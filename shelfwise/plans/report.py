@@ -9,6 +9,8 @@ the tiny answer frames, and written as one UTF-8 JSON object.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,31 +39,39 @@ def _sided(df: DataFrame) -> DataFrame:
     return df.withColumn("_side_order", F.when(F.col("side") == "top", 0).otherwise(1))
 
 
-def answers(src: WideRollups) -> dict[str, F.Column]:
-    """Each question's answer as a column expression over the rollups."""
-    a = analyses
+def _questions(a) -> dict:
+    """Each question's answer, as a function of the rollups."""
     return {
-        "family_share": _ranked_list(a.family_share(src), "rank"),
-        "store_ranking": _ranked_list(_sided(a.store_ranking(src)), "_side_order", "rank"),
-        "geo_leaders": _ranked_list(a.geo_leaders(src), "level"),
-        "annual_growth": _ranked_list(a.annual_growth(src), "year"),
-        "holiday_impact": _record(a.holiday_impact(src)),
-        "holiday_window_sales": _ranked_list(
-            _sided(a.holiday_window_sales(src)), "_side_order", "rank"
+        "family_share": lambda r: _ranked_list(a.family_share(r), "rank"),
+        "store_ranking": lambda r: _ranked_list(_sided(a.store_ranking(r)), "_side_order", "rank"),
+        "geo_leaders": lambda r: _ranked_list(a.geo_leaders(r), "level"),
+        "annual_growth": lambda r: _ranked_list(a.annual_growth(r), "year"),
+        "holiday_impact": lambda r: _record(a.holiday_impact(r)),
+        "holiday_window_sales": lambda r: _ranked_list(
+            _sided(a.holiday_window_sales(r)), "_side_order", "rank"
         ),
-        "holiday_sensitivity": _ranked_list(
-            _sided(a.holiday_sensitivity(src)), "_side_order", "rank"
+        "holiday_sensitivity": lambda r: _ranked_list(
+            _sided(a.holiday_sensitivity(r)), "_side_order", "rank"
         ),
-        "promotion_comparison": _record(a.promotion_comparison(src)),
-        "promotion_uplift": _ranked_list(a.promotion_uplift(src), "rank"),
-        "oil_sales_correlation": _record(a.oil_sales_correlation(src)),
-        "oil_sales_best_lag": _record(a.oil_sales_best_lag(src)),
-        "city_period_change": _ranked_list(a.city_period_change(src), "rank"),
-        "transactions_sales_correlation": _record(a.transactions_sales_correlation(src)),
-        "average_ticket": _ranked_list(_sided(a.average_ticket(src)), "_side_order", "rank"),
+        "promotion_comparison": lambda r: _record(a.promotion_comparison(r)),
+        "promotion_uplift": lambda r: _ranked_list(a.promotion_uplift(r), "rank"),
+        "oil_sales_correlation": lambda r: _record(a.oil_sales_correlation(r)),
+        "oil_sales_best_lag": lambda r: _record(a.oil_sales_best_lag(r)),
+        "city_period_change": lambda r: _ranked_list(a.city_period_change(r), "rank"),
+        "transactions_sales_correlation": lambda r: _record(a.transactions_sales_correlation(r)),
+        "average_ticket": lambda r: _ranked_list(_sided(a.average_ticket(r)), "_side_order", "rank"),
     }
 
 
+def answers(src: WideRollups) -> dict[str, F.Column]:
+    """Each question's answer as a column expression over the rollups.
+    The fourteen plans are independent, so they are built side by side."""
+    questions = _questions(analyses)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        built = pool.map(lambda build: build(src), questions.values())
+        return dict(zip(questions, built))
+
+
 def report_document(spark: SparkSession, src: WideRollups) -> DataFrame:
     """One row, one column per question."""
     cols = [col.alias(name) for name, col in answers(src).items()]
