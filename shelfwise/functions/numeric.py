@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-#: Fraction digits kept by :func:`exact_sum`. Sales carry at most three
-#: decimals, so six keeps every input digit while staying exact.
+#: Fraction digits kept by exact decimal sums over whole tables.  Sales
+#: carry at most three decimals, so six keeps every input digit.
 SUM_SCALE = 6
 
 
@@ -55,27 +55,6 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
     return F.when(den != F.lit(0), num.cast("double") / den.cast("double"))
 
 
-def exact_sum(c: Column | str, scale: int = SUM_SCALE) -> Column:
-    """Sum of a double column computed in decimal arithmetic.
-
-    A double sum depends on the order rows arrive in, so the same query can
-    differ in its last digits from run to run or between partitionings.
-    Summing decimals is exact and order-free; the result is returned as a
-    double.  Null inputs are skipped; a sum over no values is null.
-    """
-    return F.sum(_col(c).cast(DecimalType(28, scale))).cast("double")
-
-
-def total(c: Column | str, scale: int = SUM_SCALE) -> Column:
-    """:func:`exact_sum` that gives 0.0 instead of null when nothing is summed."""
-    return F.coalesce(exact_sum(c, scale), F.lit(0.0))
-
-
-def exact_mean(c: Column | str, scale: int = SUM_SCALE) -> Column:
-    """Mean of the non-null values, from an exact sum; null when there are none."""
-    return safe_ratio(exact_sum(c, scale), F.count(_col(c)))
-
-
 #: Fractional digits kept when sums run over whole units (see :func:`to_units`).
 UNIT_DIGITS = 6
 _UNIT_SCALE = float(10**UNIT_DIGITS)

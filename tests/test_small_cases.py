@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import day, holiday, sale, write_extracts
 from shelfwise.plans import analyses, jobs
