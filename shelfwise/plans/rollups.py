@@ -66,6 +66,47 @@ def store_day(wide: DataFrame) -> DataFrame:
     )
 
 
+FAMILY_DAY_KEYS = ("date", "family")
+STORE_DAY_KEYS = ("store_nbr", "date", "city", "state")
+FAMILY_DAY_VALUES = (
+    "sales_units", "sales_count", "rows", "promoted_rows", "unpromoted_rows",
+    "promo_units", "promo_count", "nopromo_units", "nopromo_count", "national",
+    "oil_units", "oil_count",
+)
+STORE_DAY_VALUES = (
+    "sales_units", "sales_count", "rows", "row_transactions", "day_transactions",
+    "national", "oil_price",
+)
+
+
+def both_rollups(wide: DataFrame) -> DataFrame:
+    """Both rollups from one pass over the wide table, with grouping sets;
+    ``_family_set`` tells the family-day rows from the store-day rows."""
+    promoted = F.col("onpromotion") > F.lit(0)
+    unpromoted = F.col("onpromotion") == F.lit(0)
+    sales = F.col("sales")
+    return wide.groupingSets(
+        [list(FAMILY_DAY_KEYS), list(STORE_DAY_KEYS)], "date", "family", "store_nbr", "city", "state"
+    ).agg(
+        (F.grouping("family") == 0).alias("_family_set"),
+        _units_sum(sales).alias("sales_units"),
+        F.count(sales).alias("sales_count"),
+        F.count(F.lit(1)).alias("rows"),
+        _count_if(promoted).alias("promoted_rows"),
+        _count_if(unpromoted).alias("unpromoted_rows"),
+        _units_sum(F.when(promoted, sales)).alias("promo_units"),
+        F.count(F.when(promoted, sales)).alias("promo_count"),
+        _units_sum(F.when(unpromoted, sales)).alias("nopromo_units"),
+        F.count(F.when(unpromoted, sales)).alias("nopromo_count"),
+        F.max(national_holiday()).alias("national"),
+        _units_sum("oil_price").alias("oil_units"),
+        F.count("oil_price").alias("oil_count"),
+        F.sum("transactions").alias("row_transactions"),
+        F.max("transactions").alias("day_transactions"),
+        F.max("oil_price").alias("oil_price"),
+    )
+
+
 class WideRollups:
     """The wide table and its two rollups, built once and shared.
 
@@ -101,13 +142,19 @@ class WideRollups:
         return self._store_day
 
     def persist_to(self, folder: str) -> "WideRollups":
+        """Compute both rollups in one pass over the wide table, write them
+        as one table under ``folder`` and read each back from it."""
         from shelfwise.sources.tables import read_table, write_table
 
         spark = self.wide.sparkSession
-        write_table(self.family_day, f"{folder}/family_day")
-        write_table(self.store_day, f"{folder}/store_day")
-        self._family_day = read_table(spark, f"{folder}/family_day")
-        self._store_day = read_table(spark, f"{folder}/store_day")
+        write_table(both_rollups(self.wide), f"{folder}/both")
+        both = read_table(spark, f"{folder}/both")
+        self._family_day = both.where(F.col("_family_set")).select(
+            *FAMILY_DAY_KEYS, *FAMILY_DAY_VALUES
+        )
+        self._store_day = both.where(~F.col("_family_set")).select(
+            *STORE_DAY_KEYS, *STORE_DAY_VALUES
+        )
         return self
 
 

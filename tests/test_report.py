@@ -25,3 +25,15 @@ def test_report_matches_queries(spark, data_dir, scratch):
         tuple(r) for r in jobs.store_ranking(spark, src).collect()
     )
     assert tuple(doc.holiday_impact) == tuple(jobs.holiday_impact(spark, src).first())
+
+
+def test_every_answer_equals_its_query_on_odd_tables(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "odd")
+    doc = run_report(spark, wide_from_source(spark, src), scratch).first()
+    for name, got in doc.asDict().items():
+        expected = sorted(tuple(r) for r in getattr(jobs, name)(spark, src).collect())
+        if isinstance(got, list):
+            got_rows = sorted(tuple(r) for r in got)
+        else:
+            got_rows = [] if got is None else [tuple(got)]
+        assert got_rows == expected, name
