@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.near_copies import near_duplicate_groups
 from shelfwise.llm.passages import remove_repeated_passages
 
 
@@ -20,3 +21,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 50-word passages that an earlier document holds."""
     cut = remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), size=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their 4-word shingles."""
+    return near_duplicate_groups(_table(spark, folder, "documents"), shingle=4, percent=80)
