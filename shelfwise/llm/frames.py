@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
@@ -23,8 +22,3 @@ def with_arrays(batch: pa.RecordBatch, new: Mapping[str, pa.Array], drop: tuple[
     kept = {name: batch.column(i) for i, name in enumerate(batch.schema.names) if name.lower() not in gone}
     return pa.RecordBatch.from_pydict({**kept, **new})
 
-
-def spread(df: DataFrame, column: str) -> DataFrame:
-    """Deal rows over all cores by hash, for work that costs much more than
-    the shuffle; files with few row groups would leave most cores idle."""
-    return df.repartition(column)

@@ -111,6 +111,18 @@ class TextSlice:
         at, row = at[fits], row[fits]
         return Windows(at, row, RunHasher(self.word_hash)(at, at + size))
 
+    def lines(self) -> Lines:
+        """All lines, split at \\n; an empty text is one empty line."""
+        breaks = np.flatnonzero(self.data == 0x0A)
+        row = np.concatenate([np.arange(self.rows), np.searchsorted(self.offsets, breaks, "right") - 1])
+        start = np.concatenate([self.offsets[:-1], breaks + 1])
+        order = np.lexsort((start, row))
+        row, start = row[order], start[order]
+        end = self.offsets[row + 1]
+        within = row[1:] == row[:-1]
+        end[:-1][within] = start[1:][within] - 1
+        return Lines(row, start, end, np.searchsorted(self.start, start), np.searchsorted(self.start, end))
+
     def per_row(self, flags: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Sums of ``flags`` between consecutive ``edges``."""
         sums = np.zeros(len(flags) + 1, np.int64)
@@ -124,6 +136,14 @@ class Windows(NamedTuple):
     hash: np.ndarray
 
 
+class Lines(NamedTuple):
+    row: np.ndarray  # text
+    start: np.ndarray  # first byte
+    end: np.ndarray  # byte after the last
+    first_word: np.ndarray
+    past_word: np.ndarray  # word after the last
+
+
 def slices(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Iterator[tuple[int, TextSlice]]:
     """Scan a string column; yields the first row of each slice and the slice.
     A null text is scanned as an empty one."""
@@ -131,7 +151,7 @@ def slices(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Iterat
         yield base, TextSlice(data, offsets, fold_case)
 
 
-def byte_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def byte_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """UTF-8 bytes of consecutive texts with their offsets, and the first row."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -143,7 +163,7 @@ def byte_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        stop = int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1
+        stop = int(np.searchsorted(ends, ends[row] + limit, "right")) - 1
         stop = min(max(stop, row + 1), len(texts))
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
