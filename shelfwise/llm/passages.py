@@ -41,28 +41,29 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50, id_col: str = "doc
     Windows are judged on the input, not on what is left.  A null text has no
     words.  Rows with a null id, and texts of fewer than ``size`` words, lose
     nothing.  Repeated rows with one id are one document and all stay; they
-    should hold the same text.  ``size`` must exceed ``PERIOD``.
+    should hold the same text.  Ids are integers; ``size`` must exceed ``PERIOD``.
     """
     if size <= PERIOD:
         raise ValueError(f"size must be over {PERIOD}")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    texts = docs.select(id_col, text_col)
     by_key = Window.partitionBy("key")
 
-    anchors = texts.where("doc is not null and text is not null").mapInArrow(lambda batches: _anchors(batches, size - PERIOD + 1), _SIGHTING)
+    anchors = texts.dropna().mapInArrow(lambda batches: _anchors(batches, size - PERIOD + 1), _SIGHTING)
     shared = anchors.withColumn("known", F.col("known") | (F.min("doc").over(by_key) < F.max("doc").over(by_key)))
-    windows = texts.join(_positions(shared, "anchors"), "doc").mapInArrow(lambda batches: _windows(batches, size), _SIGHTING)
+    # Left joins of the same columns both times: then Spark deals the texts by document once for both.
+    windows = texts.join(_positions(shared, "__anchors"), F.col(id_col) == F.col("__doc"), "left").mapInArrow(lambda batches: _windows(batches, size), _SIGHTING)
     later = windows.withColumn("known", F.col("known") | (F.min("doc").over(by_key) < F.col("doc")))
 
-    found = _positions(later, "__repeats").withColumnRenamed("doc", "__doc")
+    found = _positions(later, "__repeats")
     new = {"kept_text": T.StringType(), "n_words": T.LongType(), "n_removed": T.LongType()}
-    return docs.join(found, F.col(id_col).cast("long") == F.col("__doc"), "left").drop("__doc").mapInArrow(
+    return docs.join(found, F.col(id_col) == F.col("__doc"), "left").drop("__doc").mapInArrow(
         lambda batches: _cut(batches, size, text_col), with_fields(docs.schema, new)
     )
 
 
 def _positions(sightings: DataFrame, name: str) -> DataFrame:
     """The positions of known runs, one array per document."""
-    return sightings.where("known").groupBy("doc").agg(F.collect_set("at").alias(name))
+    return sightings.where("known").groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("at").alias(name))
 
 
 def _sightings(key: np.ndarray, doc: np.ndarray, at: np.ndarray, count_first: bool) -> pa.RecordBatch:
@@ -93,8 +94,8 @@ def _joined(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
 def _anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     in_cover = np.isin(np.arange(PERIOD), COVER)
     for batch in batches:
-        docs, parts = batch["doc"].to_numpy(), []
-        for base, part in slices(batch["text"]):
+        docs, parts = batch.column(0).to_numpy(), []
+        for base, part in slices(batch.column(1)):
             runs = part.windows(size)
             at = runs.at - part.first_word[runs.row]
             chosen = in_cover[at % PERIOD]
@@ -105,8 +106,9 @@ def _anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs, anchors, parts = batch["doc"].to_numpy(), batch["anchors"], []
-        for base, part in slices(batch["text"]):
+        batch = batch.filter(batch["__anchors"].is_valid())
+        docs, anchors, parts = batch.column(0).to_numpy(), batch["__anchors"], []
+        for base, part in slices(batch.column(1)):
             runs = part.windows(size)
             near = np.zeros(len(part.start) + 1, np.int64)
             mine = anchors.slice(base, part.rows)
