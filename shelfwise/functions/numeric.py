@@ -12,10 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-#: Fraction digits kept by exact decimal sums over whole tables.  Sales
-#: carry at most three decimals, so six keeps every input digit.
-SUM_SCALE = 6
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -61,16 +57,25 @@ _UNIT_SCALE = float(10**UNIT_DIGITS)
 _UNIT = Decimal(1).scaleb(-UNIT_DIGITS)
 
 
+#: Values from this size on are not counted in millionths.
+_LARGE = 1e6
+
+
 def to_units(c: Column | str) -> Column:
     """A double as a whole number of millionths (``bigint``), so sums over
-    fact rows run as exact integer additions inside generated code.
-
-    Exact for every value with at most six decimals (the scaled double is
-    then within far less than half a unit of a whole number, so ``rint``
-    lands on it); a value too large for a 64-bit count of millionths fails
-    the query under ANSI mode rather than wrapping.
-    """
-    return F.rint(_col(c) * F.lit(_UNIT_SCALE)).cast("bigint")
+    fact rows run as exact integer additions inside generated code.  What
+    millionths cannot hold is left to :func:`to_rest`."""
+    c = _col(c)
+    return F.when(F.abs(c) < _LARGE, F.rint(c * F.lit(_UNIT_SCALE)).cast("bigint")).when(c.isNotNull(), F.lit(0).cast("bigint"))
+
+
+def to_rest(c: Column | str) -> Column:
+    """What :func:`to_units` leaves of a double: digits past the sixth
+    decimal, and NaN, infinite and very large values as a whole.  It is
+    exactly 0 for every other value, so sums of the rest, as doubles, do not
+    disturb exact totals."""
+    c = _col(c)
+    return F.when(F.abs(c) < _LARGE, c - F.rint(c * F.lit(_UNIT_SCALE)) / F.lit(_UNIT_SCALE)).otherwise(c)
 
 
 def units_value(c: Column | str) -> Column:

@@ -5,10 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from shelfwise.functions.dates import is_bad_date_text, try_parse_date
-from shelfwise.functions.numeric import SUM_SCALE
+from shelfwise.functions.numeric import to_rest, to_units, units_total
 from shelfwise.operators.consolidation import daily_oil_filled
 
 
@@ -133,24 +132,25 @@ def join_coverage_audit(
 
 
 def consolidation_balance_check(sales: DataFrame, wide: DataFrame) -> DataFrame:
-    """Rows and exact sales totals before and after the joins."""
-    dec = DecimalType(28, SUM_SCALE)
-    before = sales.agg(
-        F.count(F.lit(1)).alias("sales_rows"),
-        F.coalesce(F.sum(F.col("sales").cast(dec)), F.lit(0).cast(dec)).alias("_st"),
-    )
-    after = wide.agg(
-        F.count(F.lit(1)).alias("wide_rows"),
-        F.coalesce(F.sum(F.col("sales").cast(dec)), F.lit(0).cast(dec)).alias("_wt"),
-    )
-    # One scalar subquery carries both figures, so the wide table is read once.
-    w = after.select(F.struct("wide_rows", "_wt").alias("w")).scalar()
-    wide_rows, wide_total = w.getField("wide_rows"), w.getField("_wt")
-    return before.select(
+    """Rows and exact sales totals before and after the joins.
+
+    Totals are compared in both of their parts: millionths exactly, and the
+    rest, whose sum as a double depends on the order of rows, closely."""
+
+    def parts(table: DataFrame, prefix: str) -> DataFrame:
+        units = F.coalesce(units_total(to_units("sales")), F.lit(0).cast("decimal(38,6)"))
+        rest = F.coalesce(F.sum(to_rest("sales")), F.lit(0.0))
+        return table.agg(F.count(F.lit(1)).alias(f"{prefix}_rows"), units.alias("units"), rest.alias("rest"))
+
+    # One scalar subquery carries the wide figures, so the wide table is read once.
+    w = parts(wide, "wide").select(F.struct("wide_rows", "units", "rest").alias("w")).scalar()
+    wide_rows, wide_units, wide_rest = w.getField("wide_rows"), w.getField("units"), w.getField("rest")
+    same_rest = wide_rest.eqNullSafe(F.col("rest")) | (F.abs(wide_rest - F.col("rest")) <= F.abs("rest") * 1e-9)
+    return parts(sales, "sales").select(
         "sales_rows",
         wide_rows.alias("wide_rows"),
-        F.col("_st").cast("double").alias("sales_total"),
-        wide_total.cast("double").alias("wide_total"),
+        (F.col("units").cast("double") + F.col("rest")).alias("sales_total"),
+        (wide_units.cast("double") + wide_rest).alias("wide_total"),
         (wide_rows - F.col("sales_rows")).alias("extra_rows"),
-        ((wide_rows == F.col("sales_rows")) & (wide_total == F.col("_st"))).alias("balanced"),
+        ((wide_rows == F.col("sales_rows")) & (wide_units == F.col("units")) & same_rest).alias("balanced"),
     )

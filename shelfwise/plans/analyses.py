@@ -61,6 +61,25 @@ def _value0(c: str) -> Column:
     return F.coalesce(units_value(c), _zero())
 
 
+def _rest0(c: str | Column) -> Column:
+    """The sum of what exact millionths cannot hold; 0 when nothing was."""
+    return F.coalesce(F.sum(c), F.lit(0.0))
+
+
+def _total0(name: str) -> Column:
+    """Total of a rollup's ``name`` as a double; 0 when nothing was summed."""
+    return _dbl(_sum0(f"{name}_units")) + _rest0(f"{name}_rest")
+
+
+def _total(name: str) -> Column:
+    """The same; null when nothing was summed."""
+    return _dbl(units_total(f"{name}_units")) + F.sum(f"{name}_rest")
+
+
+def _day_rest() -> Column:
+    return F.coalesce("sales_rest", F.lit(0.0))
+
+
 def _mean(sum_col: str | Column, count_col: str | Column) -> Column:
     return safe_ratio(sum_col, count_col)
 
@@ -78,7 +97,7 @@ def family_totals(src: DataFrame | WideRollups) -> DataFrame:
     """Per family: exact sales total (0 if all null) and wide rows."""
     fd = as_rollups(src).family_day
     return fd.groupBy("family").agg(
-        _sum0("sales_units").alias("_total_dec"), F.sum("rows").alias("rows")
+        _sum0("sales_units").alias("_total_dec"), _rest0("sales_rest").alias("_rest"), F.sum("rows").alias("rows")
     )
 
 
@@ -87,11 +106,12 @@ def family_sales_totals(src: DataFrame | WideRollups) -> DataFrame:
     and rank (1 = highest total, ties by family)."""
     totals = family_totals(src)
     # One row per family: the grand total is a window over those rows.
-    grand = F.sum("_total_dec").over(Window.partitionBy())
+    grand = _dbl(F.sum("_total_dec").over(Window.partitionBy())) + F.sum("_rest").over(Window.partitionBy())
+    total = _dbl("_total_dec") + F.col("_rest")
     out = totals.select(
         "family",
-        _dbl("_total_dec").alias("total_sales"),
-        r2(safe_ratio(_dbl("_total_dec"), _dbl(grand)) * F.lit(100.0)).alias("pct"),
+        total.alias("total_sales"),
+        r2(safe_ratio(total, grand) * F.lit(100.0)).alias("pct"),
         "rows",
     )
     ranked = dense_rank_by(out, [F.desc("total_sales"), F.asc("family")])
@@ -103,11 +123,12 @@ def family_share(src: DataFrame | WideRollups, k: int = FAMILY_SHARE_K) -> DataF
     ``top_pct`` is the rounded sum of the ``k`` rounded shares."""
     totals = family_totals(src)
     # One row per family: the grand total is a window over those rows.
-    grand = F.sum("_total_dec").over(Window.partitionBy())
+    grand = _dbl(F.sum("_total_dec").over(Window.partitionBy())) + F.sum("_rest").over(Window.partitionBy())
+    total = _dbl("_total_dec") + F.col("_rest")
     shares = totals.select(
         "family",
-        _dbl("_total_dec").alias("total_sales"),
-        r2(safe_ratio(_dbl("_total_dec"), _dbl(grand)) * F.lit(100.0)).alias("pct"),
+        total.alias("total_sales"),
+        r2(safe_ratio(total, grand) * F.lit(100.0)).alias("pct"),
     )
     head = top_k(shares, [F.desc("total_sales"), F.asc("family")], k)
     return head.select(
@@ -125,7 +146,7 @@ def family_share(src: DataFrame | WideRollups, k: int = FAMILY_SHARE_K) -> DataF
 def store_totals(src: DataFrame | WideRollups) -> DataFrame:
     sd = as_rollups(src).store_day
     return sd.groupBy("store_nbr").agg(
-        _dbl(_sum0("sales_units")).alias("total_sales"),
+        _total0("sales").alias("total_sales"),
         F.sum("rows").alias("rows"),
         F.max("city").alias("city"),
         F.max("state").alias("state"),
@@ -157,6 +178,7 @@ def _geo_groups(src: DataFrame | WideRollups) -> DataFrame:
         [["city", "store_nbr"], ["state", "store_nbr"]], "city", "state", "store_nbr"
     ).agg(
         units_total("sales_units").alias("s"),
+        F.sum("sales_rest").alias("rest"),
         F.sum("sales_count").alias("n"),
         F.sum("rows").alias("rows"),
         F.grouping("city").alias("_gc"),
@@ -164,10 +186,11 @@ def _geo_groups(src: DataFrame | WideRollups) -> DataFrame:
     labeled = per_store.select(
         F.when(F.col("_gc") == 0, F.lit("city")).otherwise(F.lit("state")).alias("level"),
         F.when(F.col("_gc") == 0, F.col("city")).otherwise(F.col("state")).alias("name"),
-        "store_nbr", "s", "n", "rows",
+        "store_nbr", "s", "rest", "n", "rows",
     )
     return labeled.groupBy("level", "name").agg(
         F.sum("s").alias("s"),
+        F.sum("rest").alias("rest"),
         F.sum("n").alias("n"),
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("stores"),
@@ -178,7 +201,7 @@ def geo_mean_sales(src: DataFrame | WideRollups) -> DataFrame:
     """Average sales per wide row for every city and every state."""
     g = _geo_groups(src)
     return g.select(
-        "level", "name", r2(_mean(_dbl("s"), "n")).alias("avg_sales"), "rows", "stores"
+        "level", "name", r2(_mean(_dbl("s") + F.col("rest"), "n")).alias("avg_sales"), "rows", "stores"
     )
 
 
@@ -201,7 +224,7 @@ def annual_growth(src: DataFrame | WideRollups) -> DataFrame:
     """Total sales per calendar year and growth from the first to the last."""
     fd = as_rollups(src).family_day
     yearly = fd.groupBy(F.year("date").alias("year")).agg(
-        _dbl(_sum0("sales_units")).alias("total_sales")
+        _total0("sales").alias("total_sales")
     )
     # One row per year.
     all_years = Window.partitionBy()
@@ -221,6 +244,7 @@ def chain_daily(src: DataFrame | WideRollups) -> DataFrame:
     fd = as_rollups(src).family_day
     return fd.groupBy("date").agg(
         _sum0("sales_units").alias("_total_dec"),
+        _rest0("sales_rest").alias("_rest"),
         F.sum("rows").alias("rows"),
         F.max("national").alias("national"),
     )
@@ -230,7 +254,7 @@ def chain_daily_totals(src: DataFrame | WideRollups) -> DataFrame:
     """Chain-wide sales per date with rows, stores, holiday flag and oil price."""
     sd = as_rollups(src).store_day
     return sd.groupBy("date").agg(
-        _dbl(_sum0("sales_units")).alias("total_sales"),
+        _total0("sales").alias("total_sales"),
         F.sum("rows").alias("rows"),
         F.countDistinct("store_nbr").alias("stores"),
         F.max("national").alias("national"),
@@ -242,11 +266,11 @@ def holiday_impact(src: DataFrame | WideRollups) -> DataFrame:
     """Mean chain-wide daily sales on national holidays and on other days,
     and the change between the two rounded means."""
     daily = chain_daily(src)
-    means = daily.agg(
-        F.avg(F.when(F.col("national"), F.col("_total_dec"))).alias("h"),
-        F.avg(F.when(~F.col("national"), F.col("_total_dec"))).alias("n"),
-    )
-    rounded = means.select(r2(_dbl("h")).alias("holiday_avg"), r2(_dbl("n")).alias("normal_avg"))
+
+    def mean_on(days: Column) -> Column:
+        return _dbl(F.avg(F.when(days, F.col("_total_dec")))) + F.avg(F.when(days, F.col("_rest")))
+
+    rounded = daily.agg(r2(mean_on(F.col("national"))).alias("holiday_avg"), r2(mean_on(~F.col("national"))).alias("normal_avg"))
     return rounded.select(
         "holiday_avg", "normal_avg", r2(pct_change("holiday_avg", "normal_avg")).alias("diff_pct")
     )
@@ -290,7 +314,7 @@ def holiday_window_sales(
     r = as_rollups(src)
     window = holiday_window_dates(r, before, after).where("has_sales").select("date")
     fd = r.family_day.join(F.broadcast(window), "date", "left_semi")
-    means = fd.groupBy("family").agg(r2(_dbl(F.avg(_value0("sales_units")))).alias("avg_sales"))
+    means = fd.groupBy("family").agg(r2(_dbl(F.avg(_value0("sales_units"))) + F.avg(_day_rest())).alias("avg_sales"))
     return _side_output(means, "family", "avg_sales", k)
 
 
@@ -298,10 +322,12 @@ def family_holiday_means(src: DataFrame | WideRollups) -> DataFrame:
     """Per family: mean family-day sales on national holidays and on other
     days (unrounded) and the change."""
     fd = as_rollups(src).family_day
-    total = _value0("sales_units")
+
+    def mean_on(days: Column) -> Column:
+        return _dbl(F.avg(F.when(days, _value0("sales_units")))) + F.avg(F.when(days, _day_rest()))
+
     means = fd.groupBy("family").agg(
-        _dbl(F.avg(F.when(F.col("national"), total))).alias("holiday_mean"),
-        _dbl(F.avg(F.when(~F.col("national"), total))).alias("normal_mean"),
+        mean_on(F.col("national")).alias("holiday_mean"), mean_on(~F.col("national")).alias("normal_mean")
     )
     return means.withColumn("change_pct", r2(pct_change("holiday_mean", "normal_mean")))
 
@@ -318,8 +344,8 @@ def promotion_comparison(src: DataFrame | WideRollups) -> DataFrame:
     """Mean sales per row with and without promotion, all families together."""
     fd = as_rollups(src).family_day
     return fd.agg(
-        r2(_mean(_dbl(units_total("promo_units")), F.sum("promo_count"))).alias("promo_avg"),
-        r2(_mean(_dbl(units_total("nopromo_units")), F.sum("nopromo_count"))).alias("no_promo_avg"),
+        r2(_mean(_total("promo"), F.sum("promo_count"))).alias("promo_avg"),
+        r2(_mean(_total("nopromo"), F.sum("nopromo_count"))).alias("no_promo_avg"),
     )
 
 
@@ -327,8 +353,10 @@ def _family_promotion(src: DataFrame | WideRollups) -> DataFrame:
     fd = as_rollups(src).family_day
     return fd.groupBy("family").agg(
         units_total("promo_units").alias("ps"),
+        F.sum("promo_rest").alias("pr"),
         F.sum("promo_count").alias("pn"),
         units_total("nopromo_units").alias("us"),
+        F.sum("nopromo_rest").alias("ur"),
         F.sum("nopromo_count").alias("un"),
         F.sum("promoted_rows").alias("promo_rows"),
         F.sum("unpromoted_rows").alias("no_promo_rows"),
@@ -341,8 +369,8 @@ def family_promotion_means(src: DataFrame | WideRollups) -> DataFrame:
     per = _family_promotion(src)
     means = per.select(
         "family",
-        r2(_mean(_dbl("ps"), "pn")).alias("promo_mean"),
-        r2(_mean(_dbl("us"), "un")).alias("no_promo_mean"),
+        r2(_mean(_dbl("ps") + F.col("pr"), "pn")).alias("promo_mean"),
+        r2(_mean(_dbl("us") + F.col("ur"), "un")).alias("no_promo_mean"),
         "promo_rows",
         "no_promo_rows",
     )
@@ -364,14 +392,14 @@ def promotion_uplift(src: DataFrame | WideRollups, k: int = SIDE_K) -> DataFrame
     everything = Window.partitionBy()
     overall = r2(
         pct_change(
-            _mean(_dbl(F.sum("ps").over(everything)), F.sum("pn").over(everything)),
-            _mean(_dbl(F.sum("us").over(everything)), F.sum("un").over(everything)),
+            _mean(_dbl(F.sum("ps").over(everything)) + F.sum("pr").over(everything), F.sum("pn").over(everything)),
+            _mean(_dbl(F.sum("us").over(everything)) + F.sum("ur").over(everything), F.sum("un").over(everything)),
         )
     )
     fam = per.select(
         "family",
         r2(
-            pct_change(r2(_mean(_dbl("ps"), "pn")), r2(_mean(_dbl("us"), "un")))
+            pct_change(r2(_mean(_dbl("ps") + F.col("pr"), "pn")), r2(_mean(_dbl("us") + F.col("ur"), "un")))
         ).alias("uplift_pct"),
         overall.alias("overall_uplift_pct"),
     ).where(F.col("uplift_pct").isNotNull())
@@ -385,10 +413,13 @@ def promotion_uplift(src: DataFrame | WideRollups, k: int = SIDE_K) -> DataFrame
 def monthly_sales_oil_series(src: DataFrame | WideRollups) -> DataFrame:
     """Per month: total sales, mean oil price over the month's wide rows
     (each day weighs by its rows; two decimals) and the row count."""
-    fd = as_rollups(src).family_day
-    return fd.groupBy(year_month("date").alias("year_month")).agg(
-        _dbl(_sum0("sales_units")).alias("total_sales"),
-        r2(_mean(_dbl(units_total("oil_units")), F.sum("oil_count"))).alias("oil_price"),
+    return _monthly_series(as_rollups(src).family_day)
+
+
+def _monthly_series(family_days: DataFrame) -> DataFrame:
+    return family_days.groupBy(year_month("date").alias("year_month")).agg(
+        _total0("sales").alias("total_sales"),
+        r2(_mean(_total("oil"), F.sum("oil_count"))).alias("oil_price"),
         F.sum("rows").alias("rows"),
     )
 
@@ -409,9 +440,7 @@ def oil_lag_correlations(
     every ``k`` in ``-max_lag..max_lag``, within the months ``start`` to
     ``end``.  The series is cut first and shifted by position, so a
     missing month is closed up."""
-    series = monthly_sales_oil_series(src).where(
-        (F.col("year_month") >= F.lit(start)) & (F.col("year_month") <= F.lit(end))
-    )
+    series = _monthly_series(as_rollups(src).family_day.where(in_months("date", start, end)))
     # The months of one period: a bounded series.
     pos = series.withColumn("_t", F.row_number().over(Window.orderBy("year_month")))
     sales = pos.select("_t", "total_sales")
@@ -467,18 +496,18 @@ def city_period_means(
     in_before = in_months("date", *before)
     in_after = in_months("date", *after)
     per = sd.where(in_before | in_after).groupBy("city").agg(
-        units_total(F.when(in_before, F.col("sales_units"))).alias("bs"),
+        (_dbl(units_total(F.when(in_before, F.col("sales_units")))) + F.sum(F.when(in_before, F.col("sales_rest")))).alias("bs"),
         F.sum(F.when(in_before, F.col("sales_count"))).alias("bn"),
         F.sum(F.when(in_before, F.col("rows"))).alias("brows"),
-        units_total(F.when(in_after, F.col("sales_units"))).alias("as_"),
+        (_dbl(units_total(F.when(in_after, F.col("sales_units")))) + F.sum(F.when(in_after, F.col("sales_rest")))).alias("as_"),
         F.sum(F.when(in_after, F.col("sales_count"))).alias("an"),
         F.sum(F.when(in_after, F.col("rows"))).alias("arows"),
     )
     both = per.where((F.col("brows") > 0) & (F.col("arows") > 0))
     out = both.select(
         "city",
-        _mean(_dbl("bs"), "bn").alias("before_mean"),
-        _mean(_dbl("as_"), "an").alias("after_mean"),
+        _mean("bs", "bn").alias("before_mean"),
+        _mean("as_", "an").alias("after_mean"),
     )
     return out.withColumn("change_pct", r2(pct_change("after_mean", "before_mean")))
 
@@ -509,7 +538,7 @@ def store_ticket_table(src: DataFrame | WideRollups) -> DataFrame:
     """
     sd = as_rollups(src).store_day
     per = sd.groupBy("store_nbr").agg(
-        _dbl(_sum0("sales_units")).alias("total_sales"),
+        _total0("sales").alias("total_sales"),
         F.sum("row_transactions").alias("row_transactions"),
         F.sum("day_transactions").alias("store_day_transactions"),
     )
@@ -564,7 +593,7 @@ def family_day_totals(src: DataFrame | WideRollups) -> DataFrame:
     return fd.select(
         "date",
         "family",
-        _dbl(_value0("sales_units")).alias("total_sales"),
+        (_dbl(_value0("sales_units")) + _day_rest()).alias("total_sales"),
         "sales_count",
         "rows",
         "promoted_rows",
@@ -577,7 +606,7 @@ def store_month_totals(src: DataFrame | WideRollups) -> DataFrame:
     sd = as_rollups(src).store_day
     return sd.groupBy("store_nbr", year_month("date").alias("year_month")).agg(
         F.max("city").alias("city"),
-        _dbl(_sum0("sales_units")).alias("total_sales"),
+        _total0("sales").alias("total_sales"),
         F.sum("sales_count").alias("sales_count"),
         F.sum("rows").alias("rows"),
         F.sum("row_transactions").alias("row_transactions"),

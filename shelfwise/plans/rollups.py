@@ -3,7 +3,8 @@
 Each is one aggregation over the wide table with partial (map-side)
 aggregation, so a hot family or store is collapsed inside every task before
 the shuffle.  Sums over fact rows are exact integer counts of millionths
-(fast primitive additions); sums over rollup rows are exact decimals.
+(fast primitive additions), with a second sum for what millionths cannot
+hold; sums over rollup rows are exact decimals.
 Means are rebuilt later as ``sum / count``, never as a mean of means.
 
 * ``family_day``: one row per (date, family).  Serves shares, yearly and
@@ -17,12 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import to_units
+from shelfwise.functions.numeric import to_rest, to_units
 from shelfwise.operators.consolidation import national_holiday
 
 
-def _units_sum(c) -> F.Column:
-    return F.sum(to_units(c))
+def _sums(name: str, c) -> list[F.Column]:
+    """The sum of ``c`` in two parts: exact millionths, and the rest."""
+    return [F.sum(to_units(c)).alias(f"{name}_units"), F.sum(to_rest(c)).alias(f"{name}_rest")]
 
 
 def _count_if(cond) -> F.Column:
@@ -36,17 +38,17 @@ def family_day(wide: DataFrame) -> DataFrame:
     unpromoted = F.col("onpromotion") == F.lit(0)
     sales = F.col("sales")
     return wide.groupBy("date", "family").agg(
-        _units_sum(sales).alias("sales_units"),
+        *_sums("sales", sales),
         F.count(sales).alias("sales_count"),
         F.count(F.lit(1)).alias("rows"),
         _count_if(promoted).alias("promoted_rows"),
         _count_if(unpromoted).alias("unpromoted_rows"),
-        _units_sum(F.when(promoted, sales)).alias("promo_units"),
+        *_sums("promo", F.when(promoted, sales)),
         F.count(F.when(promoted, sales)).alias("promo_count"),
-        _units_sum(F.when(unpromoted, sales)).alias("nopromo_units"),
+        *_sums("nopromo", F.when(unpromoted, sales)),
         F.count(F.when(unpromoted, sales)).alias("nopromo_count"),
         F.max(national_holiday()).alias("national"),
-        _units_sum("oil_price").alias("oil_units"),
+        *_sums("oil", "oil_price"),
         F.count("oil_price").alias("oil_count"),
     )
 
@@ -56,7 +58,7 @@ def store_day(wide: DataFrame) -> DataFrame:
     counts, the transactions summed over rows and the store-day's value."""
     sales = F.col("sales")
     return wide.groupBy("store_nbr", "date", "city", "state").agg(
-        _units_sum(sales).alias("sales_units"),
+        *_sums("sales", sales),
         F.count(sales).alias("sales_count"),
         F.count(F.lit(1)).alias("rows"),
         F.sum("transactions").alias("row_transactions"),
@@ -69,12 +71,12 @@ def store_day(wide: DataFrame) -> DataFrame:
 FAMILY_DAY_KEYS = ("date", "family")
 STORE_DAY_KEYS = ("store_nbr", "date", "city", "state")
 FAMILY_DAY_VALUES = (
-    "sales_units", "sales_count", "rows", "promoted_rows", "unpromoted_rows",
-    "promo_units", "promo_count", "nopromo_units", "nopromo_count", "national",
-    "oil_units", "oil_count",
+    "sales_units", "sales_rest", "sales_count", "rows", "promoted_rows", "unpromoted_rows",
+    "promo_units", "promo_rest", "promo_count", "nopromo_units", "nopromo_rest", "nopromo_count",
+    "national", "oil_units", "oil_rest", "oil_count",
 )
 STORE_DAY_VALUES = (
-    "sales_units", "sales_count", "rows", "row_transactions", "day_transactions",
+    "sales_units", "sales_rest", "sales_count", "rows", "row_transactions", "day_transactions",
     "national", "oil_price",
 )
 
@@ -89,17 +91,17 @@ def both_rollups(wide: DataFrame) -> DataFrame:
         [list(FAMILY_DAY_KEYS), list(STORE_DAY_KEYS)], "date", "family", "store_nbr", "city", "state"
     ).agg(
         (F.grouping("family") == 0).alias("_family_set"),
-        _units_sum(sales).alias("sales_units"),
+        *_sums("sales", sales),
         F.count(sales).alias("sales_count"),
         F.count(F.lit(1)).alias("rows"),
         _count_if(promoted).alias("promoted_rows"),
         _count_if(unpromoted).alias("unpromoted_rows"),
-        _units_sum(F.when(promoted, sales)).alias("promo_units"),
+        *_sums("promo", F.when(promoted, sales)),
         F.count(F.when(promoted, sales)).alias("promo_count"),
-        _units_sum(F.when(unpromoted, sales)).alias("nopromo_units"),
+        *_sums("nopromo", F.when(unpromoted, sales)),
         F.count(F.when(unpromoted, sales)).alias("nopromo_count"),
         F.max(national_holiday()).alias("national"),
-        _units_sum("oil_price").alias("oil_units"),
+        *_sums("oil", "oil_price"),
         F.count("oil_price").alias("oil_count"),
         F.sum("transactions").alias("row_transactions"),
         F.max("transactions").alias("day_transactions"),

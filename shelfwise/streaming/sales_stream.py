@@ -19,16 +19,17 @@ already processed are not read again and no row is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_date_strict
-from shelfwise.functions.numeric import to_units, units_value
+from shelfwise.functions.numeric import to_rest, to_units, units_value
 from shelfwise.operators.cleaning import clean_table
 from shelfwise.operators.consolidation import daily_oil_filled, holiday_per_date, widen
 from shelfwise.plans.wide import clean_from_source
 from shelfwise.schemas import source_schema
 from shelfwise.sources import fs
+from shelfwise.session import materialize
 from shelfwise.sources.extracts import check_schema, locate_extract
 
 
@@ -65,7 +66,9 @@ def _wait(query) -> None:
 
 
 def wide_lookups(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The four lookups, read in full before the stream starts.
+    """The four lookups, read in full before the stream starts.  The two that
+    are computed are stored once per start: every micro-batch reads them, and a
+    session cache would also answer later plans over the same folder.
 
     The oil price of a date without a quote is carried from the latest
     earlier sales date that has one, so the set of sales dates is taken
@@ -75,10 +78,8 @@ def wide_lookups(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {
         "stores": clean_from_source(spark, source_dir, "stores"),
         "transactions": clean_from_source(spark, source_dir, "daily_transactions"),
-        "oil_daily": daily_oil_filled(
-            sales_dates, clean_from_source(spark, source_dir, "oil_prices")
-        ).cache(),
-        "holidays": holiday_per_date(clean_from_source(spark, source_dir, "holiday_events")).cache(),
+        "oil_daily": materialize(daily_oil_filled(sales_dates, clean_from_source(spark, source_dir, "oil_prices"))),
+        "holidays": materialize(holiday_per_date(clean_from_source(spark, source_dir, "holiday_events"))),
     }
 
 
@@ -138,6 +139,11 @@ def _run_totals(agg: DataFrame, out_path: str, checkpoint: str) -> None:
     _wait(query)
 
 
+def _total_sales() -> Column:
+    total = units_value("sales_units").cast("double") + F.col("sales_rest")
+    return F.coalesce(total, F.lit(0.0)).alias("total_sales")
+
+
 def daily_family_totals_stream(
     spark: SparkSession,
     source_dir: str,
@@ -153,6 +159,7 @@ def daily_family_totals_stream(
     )
     agg = rows.groupBy("date", "family").agg(
         F.sum(to_units("sales")).alias("sales_units"),
+        F.sum(to_rest("sales")).alias("sales_rest"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("onpromotion") > 0).cast("bigint").alias("promoted_rows"),
     )
@@ -161,7 +168,7 @@ def daily_family_totals_stream(
     return cur.select(
         "date",
         "family",
-        F.coalesce(units_value("sales_units"), F.lit(0).cast("decimal(38,6)")).cast("double").alias("total_sales"),
+        _total_sales(),
         "rows",
         "promoted_rows",
     )
@@ -187,6 +194,7 @@ def store_day_totals_stream(
     ).join(tx, ["date", "store_nbr"], "left")
     agg = rows.groupBy("date", "store_nbr").agg(
         F.sum(to_units("sales")).alias("sales_units"),
+        F.sum(to_rest("sales")).alias("sales_rest"),
         F.count(F.lit(1)).alias("rows"),
         F.collect_set("family").alias("_families"),
         F.max("transactions").alias("transactions"),
@@ -196,7 +204,7 @@ def store_day_totals_stream(
     return cur.select(
         "date",
         "store_nbr",
-        F.coalesce(units_value("sales_units"), F.lit(0).cast("decimal(38,6)")).cast("double").alias("total_sales"),
+        _total_sales(),
         "rows",
         F.size("_families").cast("bigint").alias("families"),
         F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),

@@ -223,3 +223,19 @@ def test_nulls_and_empty_groups(spark, scratch):
     assert totals == {"A": 0.0, "B": 4.0}
     cmp_ = jobs.promotion_comparison(spark, src).first()
     assert (cmp_.promo_avg, cmp_.no_promo_avg) == (None, 4.0)
+
+
+def test_fine_digits_are_not_lost(spark, scratch):
+    src = write_extracts(spark, scratch, sales=[sale(i, day(1 + i % 3), family="A", sales=0.0000004) for i in range(10)])
+    total = jobs.family_sales_totals(spark, src).first()
+    assert total.total_sales == pytest.approx(0.000004, rel=1e-9) and total.pct == 100.0
+    check = jobs.consolidation_balance_check(spark, src).first()
+    assert check.balanced and check.sales_total == pytest.approx(0.000004, rel=1e-9)
+
+
+def test_values_that_are_no_numbers_do_not_fail_a_total(spark, scratch):
+    sales = [sale(1, day(1), family="A", sales=math.nan), sale(2, day(1), family="B", sales=2.5), sale(3, day(1), family="C", sales=1e15)]
+    src = write_extracts(spark, scratch, sales=sales)
+    totals = {r.family: r.total_sales for r in jobs.family_sales_totals(spark, src).collect()}
+    assert math.isnan(totals["A"]) and totals["B"] == 2.5 and totals["C"] == 1e15
+    assert jobs.store_sales_totals(spark, src).count() == 1

@@ -57,6 +57,19 @@ def test_wide_append_resumes_without_loss_or_repeat(spark, scratch):
     assert again.count() == 6
 
 
+def test_a_quote_of_a_later_date_reaches_its_rows(spark, scratch):
+    src = write_extracts(spark, scratch, oil=[(day(1), 10.0), (day(2), 20.0)], skip=("store_sales",))
+    os.makedirs(f"{src}/store_sales")
+    out, ck = f"{scratch}/wide_out", f"{scratch}/wide_ck"
+    _add_sales_file(spark, src, [sale(1, day(1)), sale(2, day(4))], 1)
+    assert {r.id: r.oil_price for r in wide_append_stream(spark, src, out, ck).collect()} == {1: 10.0, 2: 10.0}
+    _add_sales_file(spark, src, [sale(3, day(2))], 2)
+    # The row of day 4 was loaded before day 2 was known, and is not altered.
+    streamed = {r.id: r.oil_price for r in wide_append_stream(spark, src, out, ck).collect()}
+    assert streamed == {1: 10.0, 2: 10.0, 3: 20.0}
+    assert {r.id: r.oil_price for r in wide_from_source(spark, src).collect()} == {1: 10.0, 2: 20.0, 3: 20.0}
+
+
 def test_running_totals_equal_batch_grouping(spark, scratch):
     src = _source(spark, scratch)
     _add_sales_file(spark, src, FIRST, 1)
