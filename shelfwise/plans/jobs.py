@@ -151,16 +151,12 @@ def holiday_window_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 def raw_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each extract's columns against its declared schema."""
     from shelfwise.schemas import DATASETS, source_schema
-    from shelfwise.sources.extracts import compare_schema, locate_extract
+    from shelfwise.sources.extracts import compare_schema, found_schema, locate_extract
 
     rows = []
     for d in DATASETS:
         path, fmt = locate_extract(spark, source_dir, d)
-        if fmt == "csv":
-            found = spark.read.option("header", True).csv(path).schema
-        else:
-            found = spark.read.parquet(path).schema
-        for c in compare_schema(found, source_schema(d)):
+        for c in compare_schema(found_schema(spark, path, fmt, d), source_schema(d)):
             rows.append((d, c.column_name, c.position, c.expected_type, c.found_type, c.status))
     schema = (
         "dataset string, column_name string, position int, expected_type string, "

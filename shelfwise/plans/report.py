@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import analyses
 from shelfwise.plans.rollups import WideRollups
+from shelfwise.sources.tables import next_version
 
 
 def _ranked_list(df: DataFrame, *order: str) -> F.Column:
@@ -78,16 +79,14 @@ def report_document(spark: SparkSession, src: WideRollups) -> DataFrame:
     return spark.range(1).select(*cols)
 
 
-def write_report(doc: DataFrame, path: str) -> None:
-    """Write the document as one JSON object in one UTF-8 file; null
-    answers are kept as nulls rather than dropped."""
-    (
-        doc.coalesce(1)
-        .write.mode("overwrite")
-        .option("ignoreNullFields", "false")
-        .option("encoding", "UTF-8")
-        .json(path)
-    )
+def write_report(doc: DataFrame, path: str) -> str:
+    """Write the document as one JSON object in one UTF-8 file, as the next
+    version of the report at ``path``: a stop during the write leaves the last
+    one in force.  Null answers are kept as nulls rather than dropped."""
+    target = next_version(doc.sparkSession, path)
+    writer = doc.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false")
+    writer.option("encoding", "UTF-8").json(target)
+    return target
 
 
 def run_report(spark: SparkSession, wide: DataFrame, folder: str) -> DataFrame:
@@ -95,5 +94,4 @@ def run_report(spark: SparkSession, wide: DataFrame, folder: str) -> DataFrame:
     under ``folder/report`` and return the document as written."""
     rollups = WideRollups(wide).persist_to(f"{folder}/rollups")
     doc = report_document(spark, rollups)
-    write_report(doc, f"{folder}/report")
-    return spark.read.schema(doc.schema).json(f"{folder}/report")
+    return spark.read.schema(doc.schema).json(write_report(doc, f"{folder}/report"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from shelfwise.operators.profiling import null_percentages, profile
 from shelfwise.schemas import CLEAN_SPECS, DATASETS, source_schema
 from shelfwise.sources.extracts import (
     check_schema,
+    found_schema,
     locate_extract,
     read_extract,
     read_parquet_extract,
@@ -75,11 +77,7 @@ def check_extract_schemas(spark: SparkSession, source_dir: str, datasets=DATASET
     from its declared schema (missing, extra, renamed, retyped or moved)."""
     for d in datasets:
         path, fmt = locate_extract(spark, source_dir, d)
-        if fmt == "parquet":
-            check_schema(spark.read.parquet(path).schema, source_schema(d), d)
-        else:
-            # CSV headers are checked by the reader itself (enforceSchema off).
-            read_extract(spark, source_dir, d).schema
+        check_schema(found_schema(spark, path, fmt, d), source_schema(d), d)
 
 
 def land_extract(spark: SparkSession, source_dir: str, dataset: str, ws: Workspace) -> str:
@@ -134,6 +132,26 @@ def ingest_raw_extracts(spark: SparkSession, source_dir: str, ws: Workspace) ->
     return table_counts(spark, {d: ws.raw(d) for d in DATASETS})
 
 
+def landed_content(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """What each landed table holds: rows, columns, nulls and characters of
+    text, to compare with the source's own figures."""
+    parts = []
+    for d in DATASETS:
+        table = read_table(spark, ws.raw(d))
+        text = [F.coalesce(F.sum(F.length(F.col(f.name))), F.lit(0)) for f in table.schema if f.dataType.simpleString() == "string"]
+        nulls = [F.count_if(F.col(c).isNull()) for c in table.columns]
+        parts.append(
+            table.agg(
+                F.lit(d).alias("dataset"),
+                F.count(F.lit(1)).alias("rows"),
+                F.lit(len(table.columns)).cast("int").alias("columns"),
+                sum(nulls[1:], nulls[0]).cast("bigint").alias("null_values"),
+                sum(text[1:], text[0] if text else F.lit(0)).cast("bigint").alias("text_chars"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- profiling
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfwise.operators.cleaning import ORDER_COLUMNS
 from shelfwise.schemas import source_schema
@@ -70,6 +70,17 @@ def check_schema(found: StructType, declared: StructType, dataset: str) -> None:
         raise SchemaMismatchError(f"{dataset} does not match its declared schema: {detail}")
 
 
+def found_schema(spark: SparkSession, path: str, fmt: str, dataset: str) -> StructType:
+    """Columns of an extract as stored.  A CSV file names its columns but not
+    their types, so a declared column counts as being of its declared type;
+    values that do not fit fail the read itself."""
+    if fmt == "parquet":
+        return spark.read.parquet(path).schema
+    declared = {f.name: f.dataType for f in source_schema(dataset)}
+    header = spark.read.option("header", True).option("escape", '"').csv(path).schema
+    return StructType([StructField(f.name, declared.get(f.name, f.dataType)) for f in header])
+
+
 def locate_extract(spark: SparkSession, source_dir: str, dataset: str) -> tuple[str, str]:
     """Path and format (``parquet`` or ``csv``) of an extract."""
     base = source_dir.rstrip("/")
@@ -107,6 +118,9 @@ def read_extract(
             # Text is kept exactly as stored, spaces included.
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            # Only the events' free text may hold line breaks; reading them
+            # keeps a file in one task, which this small calendar allows.
+            .option("multiLine", dataset == "holiday_events")
             .schema(declared)
             .csv(path)
         )

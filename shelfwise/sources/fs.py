@@ -31,6 +31,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of a file, or of all files under a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file (a marker or pointer)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -42,11 +42,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return latest_version(spark, path) is not None
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """Folder for the next version of the table at ``path``."""
+    existing = _versions(spark, path)
+    return _version_path(path, existing[-1] + 1 if existing else 1)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``path``."""
-    spark = df.sparkSession
-    existing = _versions(spark, path)
-    target = _version_path(path, (existing[-1] + 1) if existing else 1)
+    target = next_version(df.sparkSession, path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

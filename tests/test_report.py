@@ -13,7 +13,7 @@ from shelfwise.plans.wide import wide_from_source
 def test_report_matches_queries(spark, data_dir, scratch):
     src = os.path.join(data_dir, "sf0.001")
     doc = run_report(spark, wide_from_source(spark, src), scratch).first()
-    files = glob.glob(f"{scratch}/report/part-*.json")
+    files = glob.glob(f"{scratch}/report/version-*/part-*.json")
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
         lines = [line for line in fh if line.strip()]
