@@ -8,20 +8,20 @@ the final one-row results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
-    DecimalType,
     DoubleType,
     FloatType,
     NumericType,
     StringType,
 )
 
-from shelfwise.operators.ranking import with_row_index
-
 PROFILE_COLUMNS = (
     "stage", "dataset", "row_count", "column_count", "types", "null_counts",
     "duplicate_rows", "min_date", "max_date",
@@ -154,19 +154,24 @@ def _is_numeric(dt) -> bool:
     return isinstance(dt, NumericType)
 
 
+def _spelled(text: Column) -> Column:
+    """A double's text without an exponent: its digits with the point moved."""
+    sign = F.regexp_extract(text, "^-?", 0)
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?(\d+\.\d+)E", 1), r"\.0$|\.", "")
+    shift = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    padded = F.rpad(digits, F.greatest(shift + 1, F.length(digits)), "0")
+    rest = F.substring(padded, shift + 2, F.length(padded))
+    large = F.concat(F.substring(padded, F.lit(1), shift + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(text.contains("E"), F.concat(sign, F.when(shift < 0, small).otherwise(large))).otherwise(text)
+
+
 def _text_of(c: Column, dt) -> Column:
     """Value as text: integers plainly, doubles in their shortest form that
     reads back the same (always with a decimal digit), booleans as
     true/false, dates as yyyy-MM-dd."""
     if isinstance(dt, (DoubleType, FloatType)):
-        plain = c.cast("string")
-        # Very large or small values print in exponent form; spell them out.
-        spelled = F.regexp_replace(
-            F.regexp_replace(c.cast(DecimalType(38, 18)).cast("string"), "0+$", ""),
-            r"\.$",
-            ".0",
-        )
-        return F.when(plain.contains("E"), spelled).otherwise(plain)
+        return _spelled(c.cast("string"))
     if isinstance(dt, (BooleanType, DateType, StringType)) or _is_numeric(dt):
         return c.cast("string")
     return c.cast("string")
@@ -176,74 +181,63 @@ def _numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if _is_numeric(f.dataType)]
 
 
-def exact_quartiles(tables: dict[str, DataFrame]) -> DataFrame:
+#: Accuracy of the approximate quantiles that bound the search for exact ones.
+_ACCURACY = 10_000
+
+
+def exact_quartiles(tables: dict[str, DataFrame]) -> DataFrame | None:
     """Exact quartiles of every numeric column of every table, interpolated
     between the two nearest ranks (position ``p * (count - 1)``).
 
-    The values of all tables and columns are sorted together once, range
-    partitioned, and numbered with :func:`with_row_index`; only the two
-    ranks around each quartile are kept.  No task ever holds a whole column
-    or all copies of one value.
+    Approximate quantiles just below and above each quartile bound a narrow
+    band that is sure to hold both ranks.  Values below a band are only
+    counted, and those in it are counted by value before the shuffle, so no
+    column is sorted and a value shared by many rows costs one row a task.
+    None when there is no number at all.
     """
-    parts = []
-    for dataset, df in tables.items():
-        numeric = _numeric_columns(df)
-        if not numeric:
-            continue
-        # Each source row's own id breaks ties, so a value shared by many
-        # rows (a column that is mostly 0) spreads over several range
-        # partitions instead of landing in one task.
-        parts.append(
-            df.select(
-                F.monotonically_increasing_id().alias("_row"),
-                F.explode(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(c).alias("column_name"),
-                                F.col(f"`{c}`").cast("double").alias("v"),
-                            )
-                            for c in numeric
-                        ]
-                    )
-                ).alias("x"),
-            ).select(F.lit(dataset).alias("dataset"), "x.column_name", "x.v", "_row")
-        )
-    keys = ["dataset", "column_name"]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    values = values.where(F.col("v").isNotNull())
-    indexed = with_row_index(
-        values, [F.asc("dataset"), F.asc("column_name"), F.asc("v"), F.asc("_row")], "_i"
-    )
-    bounds = indexed.groupBy(*keys).agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    wanted = bounds.select(
-        *keys, "_first", "_n", F.explode(F.array(*[F.lit(p) for p in QUARTILES])).alias("p")
-    ).select(
-        *keys,
-        "p",
-        (F.col("p") * (F.col("_n") - 1)).alias("_pos"),
-        (F.col("_first") + F.floor(F.col("p") * (F.col("_n") - 1))).alias("_lo"),
-        (F.col("_first") + F.ceil(F.col("p") * (F.col("_n") - 1))).alias("_hi"),
-    )
-    # At most six ranks per column: a bounded lookup.
-    picks = wanted.select(F.explode(F.array("_lo", "_hi")).alias("_i")).distinct()
-    picked = indexed.join(F.broadcast(picks), "_i").select("_i", "v")
-    lo = picked.select(F.col("_i").alias("_lo"), F.col("v").alias("v_lo"))
-    hi = picked.select(F.col("_i").alias("_hi"), F.col("v").alias("v_hi"))
-    q = wanted.join(F.broadcast(lo), "_lo").join(F.broadcast(hi), "_hi")
-    q = q.select(
-        *keys,
-        "p",
-        (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("_pos") - F.floor("_pos"))).alias("q"),
-    )
-    return q.groupBy(*keys).agg(
-        *[
-            F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(n)
-            for p, n in zip(QUARTILES, ("q25", "median", "q75"))
-        ]
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        parts = pool.map(lambda item: _table_quartiles(item[1], item[0]), tables.items())
+        found = [part for part in parts if part is not None]
+    return reduce(DataFrame.unionByName, found) if found else None
+
+
+def _table_quartiles(df: DataFrame, dataset: str) -> DataFrame | None:
+    values = {c: F.col(f"`{c}`").cast("double") for c in _numeric_columns(df)}
+    if not values:
+        return None
+    n_values = df.agg(*(F.count(v).alias(c) for c, v in values.items())).first().asDict()
+
+    def around(c: str) -> list[float]:
+        margin = 2 / _ACCURACY + 2 / n_values[c]
+        return [min(max(p, 0.0), 1.0) for q in QUARTILES for p in (q - margin, q + margin)]
+
+    filled = [c for c in values if n_values[c]]
+    if not filled:
+        return None
+    bounds = df.agg(*(F.percentile_approx(values[c], around(c), _ACCURACY).alias(c) for c in filled)).first()
+    # Three bands for each column: a bounded list.
+    bands = [(c, q, *bounds[c][2 * i : 2 * i + 2]) for c in filled for i, q in enumerate(QUARTILES)]
+    below = df.agg(*(F.count_if(values[c] < F.lit(low)).alias(str(i)) for i, (c, _, low, _) in enumerate(bands))).first()
+
+    inside = [F.when(values[c].between(F.lit(low), F.lit(high)), F.struct(F.lit(i).alias("band"), values[c].alias("v"))) for i, (c, _, low, high) in enumerate(bands)]
+    wanted = df.sparkSession.createDataFrame(
+        [(i, c, q, q * (n_values[c] - 1), int(below[i])) for i, (c, q, _, _) in enumerate(bands)],
+        "band int, column_name string, p double, position double, below bigint",
     )
+    found = df.select(F.explode(F.array_compact(F.array(*inside))).alias("x"))
+    found = found.groupBy("x.band", "x.v").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(wanted), "band")
+    # The window holds the distinct values of one band, not a column.
+    up_to = F.col("below") + F.sum("n").over(Window.partitionBy("band").orderBy("v"))
+    ranked = found.withColumn("end", up_to).withColumn("start", F.col("end") - F.col("n"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("start") <= rank) & (rank < F.col("end")), F.col("v")))
+
+    share = F.first("position") - F.floor(F.first("position"))
+    low, high = at(F.floor("position")), at(F.ceil("position"))
+    quartile = ranked.groupBy("column_name", "p").agg((low + (high - low) * share).alias("q"))
+    named = [F.max(F.when(F.col("p") == F.lit(q), F.col("q"))).alias(n) for q, n in zip(QUARTILES, ("q25", "median", "q75"))]
+    return quartile.groupBy(F.lit(dataset).alias("dataset"), "column_name").agg(*named)
 
 
 def _column_summaries(df: DataFrame, dataset: str, approx_accuracy: int | None) -> DataFrame:
@@ -293,8 +287,7 @@ def describe_tables(
     for dataset, df in tables.items():
         part = _column_summaries(df, dataset, None if exact else accuracy)
         summaries = part if summaries is None else summaries.unionByName(part)
-    if exact and any(_numeric_columns(df) for df in tables.values()):
-        quartiles = exact_quartiles(tables)
+    if exact and (quartiles := exact_quartiles(tables)) is not None:
         summaries = summaries.drop("q25", "median", "q75").join(
             quartiles, ["dataset", "column_name"], "left"
         )

@@ -90,3 +90,17 @@ def test_approximate_quartiles_are_column_values_near_the_exact_rank(spark, data
             target = p * (n - 1)
             distance = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
             assert distance <= 0.01 * n
+
+
+def test_summaries_of_unusual_numbers(spark):
+    from shelfwise.operators.profiling import describe_columns
+
+    values = [1e-19, -2.5e-7, 1e21, 1.25e7, 0.5]
+    df = spark.createDataFrame([(v, float(i % 2), None) for i, v in enumerate(values)], "a double, b double, c double")
+    found = {r.column_name: r for r in describe_columns(df, "t").collect()}
+    assert (found["a"].min, found["a"].max) == ("-0.00000025", "1000000000000000000000.0")
+    assert (found["a"].q25, found["a"].median, found["a"].q75) == (1e-19, 0.5, 1.25e7)
+    assert (found["b"].q25, found["b"].median, found["b"].q75) == (0.0, 0.0, 1.0)
+    assert found["c"].median is None
+    assert describe_columns(df.where("a = 12500000 or a = 1e-19"), "t").where("column_name = 'a'").first().max == "12500000.0"
+    assert describe_columns(df.where("a = 1e-19"), "t").first().min == "0.0000000000000000001"
