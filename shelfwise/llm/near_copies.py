@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +36,8 @@ BASE = 1.001
 #: the limit: five standard errors of the estimate.
 MARGIN = 0.16
 
-#: Sets of one bucket that are compared with each other in one task.
-BLOCK = 1024
+#: Shingles of one bucket's documents that one block holds, about.
+BLOCK = 1 << 20
 
 _random = np.random.default_rng(6)
 _MASKS = _random.integers(0, 1 << 32, BANDS * BAND_SIZE, np.uint32)
@@ -77,8 +76,7 @@ def near_duplicate_groups(
     near = _with_both(pairs, sketched).mapInArrow(lambda b: _plausible(b, percent), "a long, b long")
     groups = connected_components(_confirmed(near, full, shingle, percent))
 
-    open_pairs = _across_groups(members, groups, sketched, percent)
-    more = materialize(_confirmed(open_pairs, full, shingle, percent))
+    more = _links_across(members, groups, sketched, full, shingle, percent)
     groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     found = owners.join(groups.withColumnRenamed("id", "first"), "first", "left")
@@ -98,22 +96,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -
     return _with_both(pairs, texts).mapInArrow(lambda b: _linked(b, shingle, percent), "a long, b long")
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
-    """Plausible pairs of one bucket whose sides lie in different groups.
+def _links_across(members: DataFrame, groups: DataFrame, sketched: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links that join the groups found so far, sought within each bucket.
 
-    Of buckets with the same members one is enough.  Large buckets are dealt in blocks, each pair of
-    blocks being a task's work."""
-    grouped = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    Of buckets with the same members one is enough.  Large buckets are dealt in
+    blocks, each pair of blocks being a task's work."""
+    grouped = members.join(groups, "id", "left").join(sketched.select("id", "n_shingles"), "id")
+    grouped = grouped.select("band", "id", F.coalesce("component", "id").alias("component"), "n_shingles")
     buckets = grouped.groupBy("band").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.bit_xor(F.xxhash64("id")).alias("who"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"),
     )
-    buckets = buckets.where("low < high").groupBy("who", "n").agg(F.min("band").alias("band"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = grouped.join(buckets, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    compared = dealt.join(sketched, "id").groupBy("band", "low", "high").applyInPandas(
-        lambda frame: _plausible_across(frame, percent), "a long, b long"
+    buckets = buckets.where("low < high").groupBy("who", "blocks").agg(F.min("band").alias("band"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = grouped.join(buckets, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("band", "id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    compared = dealt.join(texts, "id").groupBy("band", "low", "high").applyInArrow(
+        lambda table: _joining_links(table, shingle, percent), "a long, b long"
     )
     return materialize(compared.distinct())
 
@@ -170,8 +171,8 @@ def _registers(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(4000 - np.log(exponential) / np.log(BASE)), 0, 65535).astype(np.uint16)
 
 
-def _as_matrix(column: pa.Array | pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist() if isinstance(column, pa.Array) else column), np.uint16).reshape(len(column), -1)
+def _as_matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,18 +220,31 @@ def _plausible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
-def _plausible_across(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
-    registers, ids = _as_matrix(frame["registers"]), frame["id"].to_numpy()
-    sizes, groups, own = (frame[c].to_numpy() for c in ("n_shingles", "component", "own"))
-    two_blocks = frame["low"].iat[0] != frame["high"].iat[0]
-    found = []
-    for i in range(len(frame)):
-        others = np.flatnonzero((groups != groups[i]) & (ids > ids[i]) & ((own != own[i]) | (not two_blocks)))
-        above = (registers[i] > registers[others]).sum(axis=1)
-        below = (registers[i] < registers[others]).sum(axis=1)
-        near = others[_may_reach(percent / 100 - MARGIN, sizes[i], sizes[others], above, below)]
-        found.append(np.stack([np.full(len(near), ids[i]), ids[near]], axis=1))
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+def _joining_links(table: pa.Table, size: int, percent: int) -> pa.Table:
+    """Links that suffice to join all groups of a block that links join."""
+    parts = [(base + row, hashes) for base, part in slices(table["text"], fold_case=True) for row, hashes in [_shingles(part, size)]]
+    row, hashes = (np.concatenate(x) for x in zip(*parts))
+    ids, group = table["id"].to_numpy(), table["component"].to_numpy().copy()
+    _, shingle, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+    sizes = np.bincount(row, minlength=len(ids))
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    # A text cannot share more than what anyone else here holds, too.
+    hopeful = 100 * np.bincount(row[holders[shingle] > 1], minlength=len(ids)) >= percent * sizes
+    groups, members = np.unique(group[hopeful], return_counts=True)
+    rest = np.flatnonzero(hopeful & (group != groups[members.argmax()])) if len(groups) else []
+    mine, found = np.zeros(len(holders), bool), []
+    for i in rest:
+        own = shingle[edges[i] : edges[i + 1]]
+        mine[own] = True
+        both = np.add.reduceat(mine[shingle], edges[:-1], dtype=np.int64)
+        mine[own] = False
+        linked = np.flatnonzero(hopeful & (100 * both >= percent * (sizes + sizes[i] - both)))
+        for k in linked:
+            if group[k] != group[i]:
+                found.append((ids[i], ids[k]))
+                group[group == group[k]] = group[i]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _linked(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
