@@ -44,7 +44,8 @@ def form_features() -> dict[str, Column]:
         "symbols": F.sqrt(F.col("n_symbols") / words),
         "capitals": F.sqrt(F.col("n_capitals") / chars),
         "marks": F.sqrt(F.col("n_marks") / words),
-        "repeats": F.sqrt(F.col("n_repeat_words") / words),
+        # Not rooted: a few repeated words are common in good texts, too.
+        "repeats": F.col("n_repeat_words") / words,
     }
 
 
@@ -53,7 +54,7 @@ def judge_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     groups: Sequence[str] = ("lang", "source"),
-    cutoff: float = 60.0,
+    cutoff: float = 150.0,
     min_rows: int = 200,
     steps: int = 3,
 ) -> DataFrame:
@@ -63,7 +64,9 @@ def judge_quality(
 
     ``base_failed`` marks texts of fewer than 50 words and texts in which over
     half of the words stand in repeated 3-word windows; estimates are made from
-    the other texts.  These are kept up to the distance ``cutoff``.  Groups of
+    the other texts.  These are kept up to the distance ``cutoff``, which lies
+    far beyond what a normal distribution allows, as forms of short texts have
+    long tails and junk lies much further out.  Groups of
     fewer than ``min_rows`` such texts are judged together with the other small
     ones of the first group column, and if these are still few, with all small
     ones; if even those are fewer than ``min_rows``, they are kept.  Null group
