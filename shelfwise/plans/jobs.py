@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import analyses
+from shelfwise.plans import analyses, curated
 from shelfwise.plans.rollups import WideRollups
 from shelfwise.plans.wide import wide_from_source
+from shelfwise.sources.extracts import read_extract
 
 
 def _wide(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,3 +355,26 @@ def stream_store_day_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
     run = new_run_dir(spark, "stream-store-day")
     return store_day_totals_stream(spark, source_dir, f"{run}/totals", f"{run}/checkpoint")
+
+
+# ---------------------------------------------------------- curated sales
+
+
+def curated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales line once, with its store's details; usable and rejected
+    lines are written apart."""
+    lines = curated.curated_lines(*(read_extract(spark, source_dir, name) for name in ("store_sales", "stores")))
+    return curated.write_curated(lines, f"{_workspace(spark, 'curated').root}/sales")
+
+
+def sales_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return curated.sales_outliers(curated.usable_lines(spark, source_dir))
+
+
+def monthly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return curated.monthly_seasonality(curated.usable_lines(spark, source_dir))
+
+
+def local_holiday_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    events = read_extract(spark, source_dir, "holiday_events")
+    return curated.local_holiday_impact(curated.usable_lines(spark, source_dir), events)
