@@ -14,6 +14,8 @@ Plan shape, chosen for a fact that grows without bound:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +91,7 @@ def consolidate(
     transactions: DataFrame,
     oil: DataFrame,
     holidays: DataFrame,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The wide table: one row per clean sales row, per matching store row,
     per matching store-day row; columns in :data:`WIDE_COLUMNS` order.
@@ -98,7 +101,7 @@ def consolidate(
     no-holiday labels, and the oil price is carried forward over sales dates.
     """
     oil_daily = daily_oil_filled(sales.select("date"), oil)
-    return widen(sales, stores, transactions, oil_daily, holiday_per_date(holidays))
+    return widen(sales, stores, transactions, oil_daily, holiday_per_date(holidays), arrange)
 
 
 def widen(
@@ -107,21 +110,23 @@ def widen(
     transactions: DataFrame,
     oil_daily: DataFrame,
     holiday_dates: DataFrame,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Join sales rows (a batch or a stream) with ready lookups: stores,
     transactions, the per-date oil price of :func:`daily_oil_filled` and
-    the per-date event of :func:`holiday_per_date`."""
+    the per-date event of :func:`holiday_per_date`.
+
+    ``arrange`` lays the rows out before the two broadcast joins by date, which
+    keep their order, so that the long event texts are not shuffled; columns
+    that it adds stay behind the others."""
     oil_cols = oil_daily.select("date", "oil_price")
     hol = holiday_dates.select("date", *HOLIDAY_COLUMNS)
-    wide = (
-        sales.join(stores, "store_nbr", "left")
-        .join(transactions, ["date", "store_nbr"], "left")
-        # One row per calendar date: bounded, safe to broadcast.
-        .join(F.broadcast(oil_cols), "date", "left")
-        .join(F.broadcast(hol), "date", "left")
-    )
-    wide = wide.fillna({"transactions": 0, **NO_HOLIDAY_FILL})
-    return wide.select(*WIDE_COLUMNS)
+    joined = sales.join(stores, "store_nbr", "left").join(transactions, ["date", "store_nbr"], "left")
+    arranged = arrange(joined) if arrange else joined
+    added = [c for c in arranged.columns if c not in joined.columns]
+    # One row per calendar date: bounded, safe to broadcast.
+    wide = arranged.join(F.broadcast(oil_cols), "date", "left").join(F.broadcast(hol), "date", "left")
+    return wide.fillna({"transactions": 0, **NO_HOLIDAY_FILL}).select(*WIDE_COLUMNS, *added)
 
 
 def with_national(wide: DataFrame, name: str = "national") -> DataFrame:

@@ -81,6 +81,13 @@ STORE_DAY_VALUES = (
 )
 
 
+def store_month(store_days: DataFrame) -> DataFrame:
+    """Store days summed by month, dated on its first day.  What only makes
+    sense for a day, the holiday flag and the oil price, is left out."""
+    sums = [c for c in STORE_DAY_VALUES if c not in ("national", "oil_price")]
+    return store_days.groupBy("store_nbr", F.trunc("date", "month").alias("date"), "city", "state").agg(*(F.sum(c).alias(c) for c in sums))
+
+
 def both_rollups(wide: DataFrame) -> DataFrame:
     """Both rollups from one pass over the wide table, with grouping sets;
     ``_family_set`` tells the family-day rows from the store-day rows."""
@@ -144,19 +151,18 @@ class WideRollups:
         return self._store_day
 
     def persist_to(self, folder: str) -> "WideRollups":
-        """Compute both rollups in one pass over the wide table, write them
-        as one table under ``folder`` and read each back from it."""
+        """Compute both rollups in one pass over the wide table and store them
+        apart under ``folder``: family days, and stores by month, which is all
+        that questions about stores and periods need."""
         from shelfwise.sources.tables import read_table, write_table
 
         spark = self.wide.sparkSession
-        write_table(both_rollups(self.wide), f"{folder}/both")
-        both = read_table(spark, f"{folder}/both")
-        self._family_day = both.where(F.col("_family_set")).select(
-            *FAMILY_DAY_KEYS, *FAMILY_DAY_VALUES
-        )
-        self._store_day = both.where(~F.col("_family_set")).select(
-            *STORE_DAY_KEYS, *STORE_DAY_VALUES
-        )
+        write_table(both_rollups(self.wide), f"{folder}/days", partition_by=["_family_set"])
+        days = read_table(spark, f"{folder}/days")
+        self._family_day = days.where("_family_set = 'true'").select(*FAMILY_DAY_KEYS, *FAMILY_DAY_VALUES)
+        store_days = days.where("_family_set = 'false'").select(*STORE_DAY_KEYS, *STORE_DAY_VALUES)
+        write_table(store_month(store_days), f"{folder}/store_months")
+        self._store_day = read_table(spark, f"{folder}/store_months")
         return self
 
 

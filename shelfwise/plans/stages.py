@@ -202,22 +202,25 @@ def clean_dataset(spark: SparkSession, raw: DataFrame, dataset: str, ws: Workspa
 # ------------------------------------------------------------ consolidation
 
 
-def cluster_by_date(wide: DataFrame) -> DataFrame:
-    """Lay the wide table out in date order: range partitioned and sorted
-    on the date, so each file covers a narrow span of days and readers of a
-    period skip the rest by the files' min/max statistics.
-
-    Store, family and id follow the date in the range key, so a single hot
-    date spreads over several partitions; a row number from the scan breaks
-    the last ties, so even a large group of identical copies is split.
-    """
-    order = [F.col("date"), F.col("store_nbr"), F.col("family"), F.col("id"), F.col("_pos")]
-    return (
-        wide.withColumn("_pos", F.monotonically_increasing_id())
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .drop("_pos")
-    )
+#: Folder column of the written wide table.
+MONTH = "sales_month"
+
+
+def by_month(rows: DataFrame) -> DataFrame:
+    """Deal rows by month and, within a month, by a hash of the line, and sort
+    them by date.  Hashing needs no sample of the data, unlike ranges, and the
+    second part spreads a month over as many tasks as the session's shuffles
+    have for each of about fifty months."""
+    shares = 1 + int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 50
+    share = F.pmod(F.xxhash64("store_nbr", "family", "id"), F.lit(shares))
+    dealt = rows.withColumn(MONTH, F.trunc("date", "month")).repartition(MONTH, share)
+    return dealt.sortWithinPartitions(MONTH, "date", "store_nbr", "family", "id")
+
+
+def read_wide(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The written wide table.  It has a folder for each month, so readers of a
+    period skip the files of other months by their dates."""
+    return read_table(spark, ws.wide).drop(MONTH)
 
 
 def read_clean(spark: SparkSession, ws: Workspace) -> dict[str, DataFrame]:
@@ -230,10 +233,10 @@ def consolidate_stage(spark: SparkSession, ws: Workspace, clean: dict[str, DataF
     clean = clean or read_clean(spark, ws)
     wide = consolidate(
         clean["store_sales"], clean["stores"], clean["daily_transactions"],
-        clean["oil_prices"], clean["holiday_events"],
+        clean["oil_prices"], clean["holiday_events"], arrange=by_month,
     )
-    write_table(cluster_by_date(wide), ws.wide)
-    written = read_table(spark, ws.wide)
+    write_table(wide, ws.wide, partition_by=[MONTH])
+    written = read_wide(spark, ws)
     write_table(null_percentages(written).coalesce(1), ws.null_audit)
     for row in read_table(spark, ws.null_audit).collect():
         log.info("wide null share %s: %s%%", row["column_name"], row["null_pct"])
