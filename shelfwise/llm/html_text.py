@@ -177,7 +177,14 @@ class Page:
 
 def _plain(element: Element) -> str:
     """Text with its white space as it stands."""
-    parts = (child if isinstance(child, str) else "\n" if child.tag == "br" else "" if child.hidden else _plain(child) for child in element.children)
+    parts = []
+    for child in element.children:
+        if isinstance(child, str):
+            parts.append(child)
+        elif child.tag == "br":
+            parts.append("\n")
+        elif not child.hidden:
+            parts.append(_plain(child))
     return "".join(parts)
 
 

@@ -61,8 +61,10 @@ def near_duplicate_groups(
         texts.mapInArrow(lambda b: _sketch(b, shingle), "id long, n_shingles long, print1 long, print2 long, registers binary")
     )
     firsts = sketches.where("n_shingles > 0").groupBy("print1", "print2").agg(F.min("id").alias("first"))
-    owners = materialize(sketches.join(firsts, ["print1", "print2"], "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first")))
-    distinct = sketches.where("n_shingles > 0").join(firsts.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n_shingles", "registers")
+    owners = sketches.join(firsts, ["print1", "print2"], "left")
+    owners = materialize(owners.select("id", "n_shingles", F.coalesce("first", "id").alias("first")))
+    distinct = sketches.where("n_shingles > 0").select("id", "n_shingles", "registers")
+    distinct = distinct.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
 
     bands = distinct.mapInArrow(_bands, "band long, id long")
     shared = bands.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
@@ -136,6 +138,16 @@ def _shingles(part: TextSlice, size: int) -> tuple[np.ndarray, np.ndarray]:
     return row[firsts], hashes[firsts]
 
 
+def _all_shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a whole column, which must not be empty."""
+    rows, hashes = [], []
+    for base, part in slices(texts, fold_case=True):
+        row, found = _shingles(part, size)
+        rows.append(base + row)
+        hashes.append(found)
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for base, part in slices(batch["text"], fold_case=True):
@@ -222,8 +234,7 @@ def _plausible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
 
 def _joining_links(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Links that suffice to join all groups of a block that links join."""
-    parts = [(base + row, hashes) for base, part in slices(table["text"], fold_case=True) for row, hashes in [_shingles(part, size)]]
-    row, hashes = (np.concatenate(x) for x in zip(*parts))
+    row, hashes = _all_shingles(table["text"], size)
     ids, group = table["id"].to_numpy(), table["component"].to_numpy().copy()
     _, shingle, holders = np.unique(hashes, return_inverse=True, return_counts=True)
     sizes = np.bincount(row, minlength=len(ids))
@@ -253,8 +264,7 @@ def _linked(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
             pairs = batch.slice(at, 256)
             keys, counts = [], []
             for side in ("text_a", "text_b"):
-                parts = [(base + row, hashes) for base, part in slices(pairs[side], fold_case=True) for row, hashes in [_shingles(part, size)]]
-                row, hashes = (np.concatenate(x) for x in zip(*parts))
+                row, hashes = _all_shingles(pairs[side], size)
                 counts.append(np.bincount(row, minlength=len(pairs)))
                 keys.append((hashes ^ mix(row.astype(np.uint64)), row))
             _, where, _ = np.intersect1d(keys[0][0], keys[1][0], assume_unique=True, return_indices=True)

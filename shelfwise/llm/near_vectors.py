@@ -86,7 +86,8 @@ def near_vector_groups(
     result = result.join(links.withColumnRenamed("id", "first"), "first", "left")
     component = F.coalesce("component", "first", "id")
     n_links = F.coalesce(F.col("n_links"), F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-    return result.select(F.col("id").alias(id_col), n_links.alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    kept = (F.col("id") == component).alias("kept")
+    return result.select(F.col("id").alias(id_col), n_links.alias("n_links"), component.alias("component_id"), kept)
 
 
 def _matrix(column: pa.Array | pd.Series) -> np.ndarray:

@@ -85,7 +85,8 @@ def judge_quality(
 
     judged = stats.withColumn("x", F.array(*form_features().values())).join(usual.join(scale, "cell"), "cell", "left")
     distance = F.when(~F.col("base_failed"), _distance() * F.col("scale"))
-    judged = judged.withColumn("distance", distance).withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True)))
+    usual_form = F.coalesce(F.col("distance") <= cutoff, F.lit(True))
+    judged = judged.withColumn("distance", distance).withColumn("kept", ~F.col("base_failed") & usual_form)
     return judged.drop("x", "cell", "center", "precision", "scale", *(f"group{i}" for i in range(len(groups))))
 
 
@@ -119,7 +120,8 @@ def _start(form: DataFrame, min_rows: int) -> DataFrame:
     scatter = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SCATTER)) for i in range(len(FORM))]
     precision = [1 / (scatter[i] * scatter[i]) if i == j else F.lit(0.0) for i in range(len(FORM)) for j in range(len(FORM))]
     center = F.array(*(F.col(f"q{i}")[1] for i in range(len(FORM))))
-    return form.groupBy("cell").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= min_rows).select("cell", center.alias("center"), F.array(*precision).alias("precision"))
+    cells = form.groupBy("cell").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= min_rows)
+    return cells.select("cell", center.alias("center"), F.array(*precision).alias("precision"))
 
 
 def _concentrate(form: DataFrame, usual: DataFrame) -> DataFrame:

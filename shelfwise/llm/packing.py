@@ -46,7 +46,10 @@ def pack_documents(
     vocabulary = docs.sparkSession.sparkContext.broadcast(content)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     # Stored once: sorting by range reads its input twice.
-    tokens = materialize(texts.mapInArrow(lambda b: _tokens(b, encoder_of(vocabulary.value), end_id, width), "doc long, key long, packed binary"))
+    tokens = texts.mapInArrow(
+        lambda b: _tokens(b, encoder_of(vocabulary.value), end_id, width), "doc long, key long, packed binary"
+    )
+    tokens = materialize(tokens)
     by_curve = tokens.repartitionByRange("key", "doc").sortWithinPartitions("key", "doc")
     return by_curve.mapInArrow(lambda b: _cut(b, length, width), _PIECE).withColumnRenamed("doc", id_col)
 

@@ -51,7 +51,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50, id_col: str = "doc
     anchors = texts.dropna().mapInArrow(lambda batches: _anchors(batches, size - PERIOD + 1), _SIGHTING)
     shared = anchors.withColumn("known", F.col("known") | (F.min("doc").over(by_key) < F.max("doc").over(by_key)))
     # Left joins of the same columns both times: then Spark deals the texts by document once for both.
-    windows = texts.join(_positions(shared, "__anchors"), F.col(id_col) == F.col("__doc"), "left").mapInArrow(lambda batches: _windows(batches, size), _SIGHTING)
+    anchored = texts.join(_positions(shared, "__anchors"), F.col(id_col) == F.col("__doc"), "left")
+    windows = anchored.mapInArrow(lambda batches: _windows(batches, size), _SIGHTING)
     later = windows.withColumn("known", F.col("known") | (F.min("doc").over(by_key) < F.col("doc")))
 
     found = _positions(later, "__repeats")
@@ -142,5 +143,6 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int, text_col: str) -> Iterato
                 words = [words[i] for i in np.flatnonzero(stays)]
             n_removed.append(n_words[-1] - len(words))
             kept.append(b" ".join(words).decode())
-        new = {"kept_text": pa.array(kept, pa.string()), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())}
+        counts = {"n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())}
+        new = {"kept_text": pa.array(kept, pa.string()), **counts}
         yield with_arrays(batch, new, drop=("__repeats",))

@@ -28,19 +28,18 @@ COUNTS = (
 )
 
 
-def text_statistics(docs: DataFrame, text_col: str = "text", keep_text: bool = False) -> DataFrame:
-    """``docs`` with :data:`COUNTS` as long columns, without the text unless
-    ``keep_text``.  A null text counts as an empty one: all counts are 0.
-    Columns of ``docs`` that bear a count's name are replaced."""
+def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with :data:`COUNTS` as long columns in place of the text.  A null
+    text counts as an empty one: all counts are 0.  Columns of ``docs`` that bear
+    a count's name are replaced."""
     fields = with_fields(docs.schema, {name: T.LongType() for name in COUNTS})
-    drop = () if keep_text else (text_col,)
-    fields = T.StructType([f for f in fields if f.name not in drop])
+    fields = T.StructType([f for f in fields if f.name != text_col])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [_counts(part) for _, part in slices(batch[text_col])]
             table = np.concatenate(parts) if parts else np.zeros((0, len(COUNTS)), np.int64)
-            yield with_arrays(batch, {name: pa.array(table[:, i]) for i, name in enumerate(COUNTS)}, drop)
+            yield with_arrays(batch, {name: pa.array(table[:, i]) for i, name in enumerate(COUNTS)}, (text_col,))
 
     return docs.mapInArrow(count, fields)
 

@@ -69,7 +69,14 @@ def _logits(network: GatedNetwork, table: WordTable, words: np.ndarray) -> np.nd
     return np.concatenate([network.logits(gates, words[i : i + BATCH_WINDOWS]) for i in range(0, len(words), BATCH_WINDOWS)]).astype(float)
 
 
-def fit(texts: pa.ChunkedArray, labels: np.ndarray, rates: dict[int, int], rounds: int = 14, batch: int = 64, vocabulary_size: int = 4000) -> GatedNetwork | None:
+def fit(
+    texts: pa.ChunkedArray,
+    labels: np.ndarray,
+    rates: dict[int, int],
+    rounds: int = 14,
+    batch: int = 64,
+    vocabulary_size: int = 4000,
+) -> GatedNetwork | None:
     """A network trained on documents with ``labels``; ``rates`` are the numbers
     of either label where the documents come from."""
     _, data, offsets = next(byte_slices(texts, limit=1 << 40), (0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))

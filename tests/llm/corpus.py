@@ -21,7 +21,8 @@ SCHEMA = T.StructType(
     ]
 )
 
-ODD_TEXTS = [None, "", " ", "\n\n", "\t word \x0b", "é ß 中文 \U0001f600", "a", "A b", "a B c", "x " * 300, "word" * 5000, "\n".join(["menu"] * 40)]
+ODD_TEXTS = [None, "", " ", "\n\n", "\t word \x0b", "é ß 中文 \U0001f600", "a", "A b", "a B c"]
+ODD_TEXTS += ["x " * 300, "word" * 5000, "\n".join(["menu"] * 40)]
 
 
 def make_rows(n: int = 120, seed: int = 1) -> list[tuple]:
