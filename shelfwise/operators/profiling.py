@@ -219,7 +219,11 @@ def _table_quartiles(df: DataFrame, dataset: str) -> DataFrame | None:
     bands = [(c, q, *bounds[c][2 * i : 2 * i + 2]) for c in filled for i, q in enumerate(QUARTILES)]
     below = df.agg(*(F.count_if(values[c] < F.lit(low)).alias(str(i)) for i, (c, _, low, _) in enumerate(bands))).first()
 
-    inside = [F.when(values[c].between(F.lit(low), F.lit(high)), F.struct(F.lit(i).alias("band"), values[c].alias("v"))) for i, (c, _, low, high) in enumerate(bands)]
+    def in_band(i: int, c: str, low: float, high: float) -> Column:
+        found = F.struct(F.lit(i).alias("band"), values[c].alias("v"))
+        return F.when(values[c].between(F.lit(low), F.lit(high)), found)
+
+    inside = [in_band(i, c, low, high) for i, (c, _, low, high) in enumerate(bands)]
     wanted = df.sparkSession.createDataFrame(
         [(i, c, q, q * (n_values[c] - 1), int(below[i])) for i, (c, q, _, _) in enumerate(bands)],
         "band int, column_name string, p double, position double, below bigint",
