@@ -37,8 +37,8 @@ LEAF = 3
 #: Longest byte strings whose encoding is remembered.
 SHORT = 16
 
-#: Encodings that a worker remembers for words, halves and pairs, each.
-REMEMBERED = 200_000
+#: Encodings that a worker remembers for words, and for each kind of part.
+WORDS, PARTS = 400_000, 150_000
 
 #: Tokens in one batch of results, about.
 BATCH_TOKENS = 1 << 20
@@ -48,13 +48,13 @@ class _Memo(dict):
     """A function's results.  Frequent arguments come early, so the first ones
     are remembered and later ones computed again."""
 
-    def __init__(self, function: Callable):
+    def __init__(self, function: Callable, limit: int = PARTS):
         super().__init__()
-        self._function = function
+        self._function, self._limit = function, limit
 
     def __missing__(self, key):
         value = self._function(key)
-        if len(self) < REMEMBERED:
+        if len(self) < self._limit:
             self[key] = value
         return value
 
@@ -70,16 +70,16 @@ class TreeEncoder:
         self._halves = _Memo(self._reduce)
         self._windows = _Memo(self._merge)
         self._final = _Memo(lambda pair: self._merge(self.bytes_of[pair[0]] + self.bytes_of[pair[1]]) == pair)
-        self._word = _Memo(self._pieces)
-        self._spaced_word = _Memo(lambda word: self._piece(" " + word) if word.isalpha() else self._pieces(" " + word))
+        self._plain = _Memo(self._piece)
+        self._spaced = _Memo(lambda word: self._piece(" " + word) if word.isalpha() else self._pieces(" " + word), WORDS)
 
     def encode(self, text: str) -> Iterable[int]:
         """The ids of ``text``.  A piece never reaches over a single space into
         the word before it, so usual texts are looked up word by word."""
         if self._double_space(text):
-            return chain.from_iterable(map(self._word.__getitem__, self._split(text)))
+            return self._pieces(text)
         first, *words = text.split(" ")
-        return chain(self._word[first], chain.from_iterable(map(self._spaced_word.__getitem__, words)))
+        return chain(self._pieces(first), chain.from_iterable(map(self._spaced.__getitem__, words)))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes of ``ids``, concatenated up a tree."""
@@ -89,7 +89,9 @@ class TreeEncoder:
         return parts[0] if parts else b""
 
     def _pieces(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self._piece, self._split(text))))
+        spaced, plain = self._spaced, self._plain
+        found = (spaced[p[1:]] if p[0] == " " and p[1:].isalpha() else plain[p] for p in self._split(text))
+        return tuple(chain.from_iterable(found))
 
     def _piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode()
