@@ -41,6 +41,8 @@ IMPLIED_ENDS = {
     **{tag: ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}) for tag in ("thead", "tbody", "tfoot")},
     "body": ({"head"}, {"html"}),
 }
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that an end tag or an implied end of an outer one does not reach through.
 WALLS = frozenset({"table", "td", "th", "caption", "template", "html"})
 
@@ -50,7 +52,9 @@ DEEPEST = 200
 WIDEST = 60
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -67,6 +71,8 @@ def parse(html: str) -> Element:
     while True:
         token = _TOKEN.search(html, at)
         if text := html[at : token.start() if token else len(html)]:
+            if open_elements[-1].tag == "head" and text.strip():
+                open_elements.pop()
             open_elements[-1].children.append(unescape(text))
         if not token:
             return root
@@ -81,9 +87,9 @@ def parse(html: str) -> Element:
             _end(open_elements, *IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             _end(open_elements, {"p"}, WALLS)
-            if open_elements[-1].tag == "head":
-                open_elements.pop()
-        element = Element(tag, tag in UNSEEN or bool(token[3] and _HIDDEN.search(token[3])))
+        if open_elements[-1].tag == "head" and tag not in IN_HEAD:
+            open_elements.pop()
+        element = Element(tag, tag in UNSEEN or _is_hidden(token[3]))
         open_elements[-1].children.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)
@@ -93,6 +99,16 @@ def parse(html: str) -> Element:
             open_elements.append(element)
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether a start tag has the attribute ``hidden`` or a style that hides."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))  # The first of a name counts.
+    return "hidden" in values or bool(_HIDING_STYLE.search(unescape(values.get("style", ""))))
+
+
 def _end(open_elements: list[Element], tags: set[str], walls: set[str] | frozenset[str]) -> None:
     """Closes the outermost open element of ``tags`` within the innermost wall."""
     found = 0

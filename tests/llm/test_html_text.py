@@ -12,6 +12,10 @@ CASES = {
     "<table><tr><td><table><tr><td>in</table><td>out</table>": "in  out",
     "<head><title>t</title><style>p{}</style></head><body>seen<script>if (a<b) '</p>'</script>": "seen",
     "<p hidden>no</p><p style='color:red;display: none'>no</p><p title='hidden'>yes</p>": "yes",
+    "<div class='nav hidden lg:block'>menu</div><p title=\"a hidden gem\">gem<p data-x='style=display:none'>x": "menu\n\ngem\n\nx",
+    "<p style='backface-visibility: hidden'>yes<p class=a HIDDEN=''>no<p class=a style=display:none>no": "yes",
+    "<head><title>t</title><meta charset=utf-8> <a href=x>link</a> and <span>text<p>block": "link and text\n\nblock",
+    "<head><style>p{}</style>bare <b>text": "bare text",
     "<pre>\n a\n   b</pre>": " a\n   b",
     "a &lt;b&gt; &amp;amp; &eacute;&#x4e2d;": "a <b> &amp; é中",
     "<!-- <p>no --><!DOCTYPE html><a href=\"a>b\">link</a>": "link",
