@@ -1,11 +1,12 @@
 """Near-duplicate vectors, found by NN-descent over a neighbour graph.
 
-A first graph joins each vector with the ends of the buckets it shares under a
-few random-hyperplane signatures.  It is then refined: neighbours of one vector
-are likely neighbours of each other, so every list of neighbours is compared
-with itself, and each vector keeps the best it has met.  A fixed sample of
-vectors is compared with all others to audit the recall; while links are missing
-there, refinement goes on.
+Vectors are put in order by random-hyperplane signatures, and each is joined with
+the best of those next to it; the more vectors there are, the more leading bits
+neighbours share.  The graph is then refined: neighbours of one vector are likely
+neighbours of each other, so every list of neighbours is compared with itself,
+and each vector keeps the best it has met.  A fixed sample of vectors is compared
+with all others to audit the recall; while links are missing there, refinement
+goes on, with fresh signatures.
 
 Lists are short, so in a dense group they are saturated: all members are links
 and more would follow.  Links then only serve to find the groups, and lists are
@@ -15,7 +16,8 @@ Equal vectors are one vector with a weight throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,11 @@ from shelfwise.llm.components import connected_components
 from shelfwise.llm.words import mix
 from shelfwise.session import materialize
 
-TABLES, PLANES = 8, 12
+#: Orders of the vectors in each round, and bits of the signatures they follow.
+TABLES, PLANES = 8, 62
+#: Vectors next to each other in an order are compared in runs of twice this
+#: length, each of which overlaps half of the next.
+STEP = 32
 #: Length of a neighbour list, and how many neighbours of each member a
 #: comparison of one list passes on.
 LIST, PASSED = 12, 3
@@ -37,6 +43,10 @@ BLOCK = 2048
 _EDGE = "a long, b long, similarity double"
 
 
+class RecallError(RuntimeError):
+    """Too many links are missing."""
+
+
 def near_vector_groups(
     vectors: DataFrame,
     limit: float = 0.93,
@@ -53,8 +63,9 @@ def near_vector_groups(
 
     Vectors that are null or zero, hold a null or a non-finite component, or have
     no label, are linked with nothing.  Rows with a null id are left out;
-    repeated rows with one id count as separate vectors.  ``recall`` is what the
-    audit of ``audited`` vectors asks for before ``max_rounds``.
+    repeated rows with one id count as separate vectors.  Raises
+    :class:`RecallError` if after ``max_rounds`` less than ``recall`` of the links
+    of ``audited`` vectors lie inside the groups found.
     """
     rows = vectors.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label")
@@ -69,18 +80,23 @@ def near_vector_groups(
         )
     )
 
-    graph = _first_graph(units)
     truth = materialize(_audit_links(units, audited, limit))
     n_true = truth.count()
-    for _ in range(max_rounds):
-        graph = materialize(_refined(graph, units))
-        found = graph.where(F.col("similarity") >= limit).select("a", "b")
-        both = found.union(found.select("b", "a")).distinct()
-        if truth.join(both, ["a", "b"], "left_semi").count() >= recall * n_true:
+    graph, groups, n_missed = None, None, n_true
+    for turn in range(max_rounds):
+        met = _best(_neighbours_in_order(units, turn))
+        graph = materialize(_refined(materialize(met if graph is None else _best(graph.union(met))), units))
+        links = graph.where(F.col("similarity") >= limit).select("a", "b")
+        groups = materialize(connected_components(links if groups is None else links.union(groups)))
+        missed = truth.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
+        n_missed = missed.where(F.col("of_a").isNull() | F.col("of_b").isNull() | (F.col("of_a") != F.col("of_b"))).count()
+        if n_missed <= (1 - recall) * n_true:
             break
+    else:
+        raise RecallError(f"{n_missed} of {n_true} audited links are still missing after {max_rounds} rounds")
 
-    # The audit's own links are true ones, too.
-    groups = materialize(connected_components(found.union(truth)))
+    if n_missed:  # The audit's own links are true ones, too.
+        groups = materialize(connected_components(groups.toDF("a", "b").union(truth)))
     links = _count_links(groups, units, limit)
     result = rows.select("id").join(owners.distinct(), "id", "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
     result = result.join(links.withColumnRenamed("id", "first"), "first", "left")
@@ -105,29 +121,40 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(columns)
 
 
-def _first_graph(units: DataFrame) -> DataFrame:
-    """Every vector with the smallest and the largest id of its buckets."""
-    buckets = units.mapInArrow(_signatures, "bucket long, id long")
-    ends = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    near = buckets.join(ends, "bucket").select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    near = near.where("a <> b").distinct()
-    for side in ("a", "b"):
-        near = near.join(units.select(F.col("id").alias(side), F.col("unit").alias(f"unit_{side}")), side)
-    return materialize(_best(near.mapInArrow(_similarities, _EDGE)))
+def _neighbours_in_order(units: DataFrame, turn: int) -> DataFrame:
+    """Every vector with the best of those next to it in each order."""
+    place = ["order", "code", "id"]
+    placed = units.mapInArrow(partial(_signatures, turn=turn), "order long, code long, id long, unit binary")
+    return placed.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(_compare_runs, _EDGE)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bucket of every vector under each table's signature."""
+def _signatures(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+    """Place of every vector in the orders of a round, one for each table."""
     for batch in batches:
         kinds, ids = batch["kind"].to_numpy().view(np.uint64), batch["id"].to_numpy()
         sizes = np.array([len(unit.as_buffer()) for unit in batch["unit"]])
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
-            planes = np.random.default_rng(int(size)).normal(size=(size // 8, TABLES * PLANES))
-            sides = (_matrix(batch["unit"].take(pa.array(rows))) @ planes > 0).reshape(len(rows), TABLES, PLANES)
-            code = sides @ (1 << np.arange(PLANES)) + (np.arange(TABLES) << PLANES)
-            bucket = mix(code.astype(np.uint64) + kinds[rows, None])
-            yield pa.RecordBatch.from_pydict({"bucket": bucket.ravel().view(np.int64), "id": np.repeat(ids[rows], TABLES)})
+            units = batch["unit"].take(pa.array(rows))
+            planes = np.random.default_rng([int(size), turn]).normal(size=(size // 8, TABLES * PLANES))
+            sides = (_matrix(units) @ planes > 0).reshape(len(rows), TABLES, PLANES)
+            codes = sides @ (1 << np.arange(PLANES))
+            for table in range(TABLES):
+                order = mix(kinds[rows] + np.uint64(table)).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"order": order, "code": codes[:, table], "id": ids[rows], "unit": units})
+
+
+def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        order, ids, found = batch["order"].to_numpy(), batch["id"].to_numpy(), []
+        bounds = [0, *(np.flatnonzero(np.diff(order)) + 1).tolist(), len(order)]
+        for start, end in zip(bounds, bounds[1:]):
+            if end - start > 1:
+                units = _matrix(batch["unit"].slice(start, end - start))
+                for at in range(0, max(end - start - STEP, 1), STEP):
+                    run = slice(at, at + 2 * STEP)
+                    found.append(_best_pairs(ids[start:end][run], units[run]))
+        yield from _edges(found)
 
 
 def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,6 +167,8 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _best(edges: DataFrame) -> DataFrame:
     """The best LIST edges of each vector.  Spark applies the limit before the
     shuffle, too, so a vector that is everyone's neighbour stays cheap."""
+    # One pair's cosine can differ in the last bit from one product to another.
+    edges = edges.groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
     return edges.withColumn("rank", rank).where(F.col("rank") <= LIST).drop("rank")
 
@@ -152,22 +181,28 @@ def _refined(graph: DataFrame, units: DataFrame) -> DataFrame:
     near = graph.select("a", "b").union(back.select("a", "b")).union(own).distinct()
     members = near.join(units.select(F.col("id").alias("b"), "unit"), "b")
     lists = members.groupBy("a").agg(F.collect_list(F.struct("b", "unit")).alias("near"))
-    return _best(graph.union(lists.mapInArrow(_compare_lists, _EDGE)).distinct())
+    return _best(graph.union(back).union(lists.mapInArrow(_compare_lists, _EDGE)))
 
 
 def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found: list[tuple[np.ndarray, ...]] = []
-        for near in batch["near"]:
-            ids, units = near.values.field("b").to_numpy(), _matrix(near.values.field("unit"))
-            cosine = units @ units.T
-            np.fill_diagonal(cosine, -2)
-            n = min(PASSED, len(ids) - 1)
-            best = np.argpartition(-cosine, n - 1, axis=1)[:, :n] if n else np.zeros((len(ids), 0), int)
-            found.append((np.repeat(ids, n), ids[best].ravel(), np.take_along_axis(cosine, best, axis=1).ravel()))
-        if found:
-            a, b, similarity = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_pydict({"a": a, "b": b, "similarity": similarity})
+        lists = (near.values for near in batch["near"])
+        yield from _edges([_best_pairs(near.field("b").to_numpy(), _matrix(near.field("unit"))) for near in lists])
+
+
+def _best_pairs(ids: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each vector with the PASSED nearest of the others."""
+    cosine = units @ units.T
+    np.fill_diagonal(cosine, -2)
+    n = min(PASSED, len(ids) - 1)
+    best = np.argpartition(-cosine, n - 1, axis=1)[:, :n] if n else np.zeros((len(ids), 0), int)
+    return np.repeat(ids, n), ids[best].ravel(), np.take_along_axis(cosine, best, axis=1).ravel()
+
+
+def _edges(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    if found:
+        a, b, similarity = (np.concatenate(x) for x in zip(*found))
+        yield pa.RecordBatch.from_pydict({"a": a, "b": b, "similarity": similarity})
 
 
 def _audit_links(units: DataFrame, audited: int, limit: float) -> DataFrame:
@@ -188,21 +223,28 @@ def _audit_links(units: DataFrame, audited: int, limit: float) -> DataFrame:
 
 
 def _count_links(groups: DataFrame, units: DataFrame, limit: float) -> DataFrame:
-    """``(id, n_links)`` from a comparison of each group with itself, a pair of
-    blocks at a time."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(sizes, "component").join(units, "id").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    asking = members.select("component", "own", other.alias("other"), "id", "unit", "copies", F.lit(True).alias("asks"))
-    held = members.select("component", other.alias("own"), F.col("own").alias("other"), "id", "unit", "copies", F.lit(False).alias("asks"))
+    """``(id, n_links)`` from a comparison of each group with itself."""
 
-    def count(frame: pd.DataFrame) -> pd.DataFrame:
-        asks, others = frame[frame["asks"]], frame[~frame["asks"]]
-        if not len(asks) or not len(others):
-            return pd.DataFrame({"id": [], "n": []})
+    def count(asks: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         linked = _matrix(asks["unit"]) @ _matrix(others["unit"]).T >= limit
         linked &= asks["id"].to_numpy()[:, None] != others["id"].to_numpy()
         return pd.DataFrame({"id": asks["id"], "n": linked @ others["copies"].to_numpy()})
 
-    counted = asking.union(held).groupBy("component", "own", "other").applyInPandas(count, "id long, n long")
-    return counted.groupBy("id").agg(F.sum("n").alias("n_links"))
+    members = groups.withColumnRenamed("component", "team").join(units, "id").select("team", "id", "unit", "copies")
+    return _by_blocks(members, count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+
+
+def _by_blocks(members: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What ``compare`` returns for the rows of each ``team``, a pair of blocks at
+    a time."""
+    sizes = members.groupBy("team").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = members.join(sizes, "team").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    asking = placed.select(*members.columns, "own", other.alias("other"), F.lit(True).alias("asks"))
+    held = placed.select(*members.columns, other.alias("own"), F.col("own").alias("other"), F.lit(False).alias("asks"))
+
+    def pair(frame: pd.DataFrame) -> pd.DataFrame:
+        asks, others = frame[frame["asks"]], frame[~frame["asks"]]
+        return compare(asks, others) if len(asks) and len(others) else pd.DataFrame()
+
+    return asking.union(held).groupBy("team", "own", "other").applyInPandas(pair, schema)

@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from shelfwise.llm.near_vectors import near_vector_groups
+from shelfwise.llm.near_vectors import RecallError, near_vector_groups
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links string"
 
@@ -38,3 +39,19 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 
 def test_an_empty_table(spark):
     assert near_vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_pairs_in_a_crowd_are_found(spark):
+    # All vectors lie near one direction, so that their signatures begin alike.
+    random = np.random.default_rng(9)
+    vectors = random.normal(size=(6000, 64)) + 1.5 * np.ones(64)
+    vectors[3000:] = vectors[:3000] + random.normal(size=(3000, 64)) * 0.1
+    rows = [(i, vector.tolist(), 1, None) for i, vector in enumerate(vectors)]
+    found = near_vector_groups(spark.createDataFrame(rows, SCHEMA), 0.98, audited=0).collect()
+    assert np.mean([r.component_id == r.vec_id % 3000 and r.n_links == 1 for r in found]) > 0.98
+
+
+def test_missing_links_are_an_error(spark):
+    rows = [(i, [1.0, i / 1000], 1, None) for i in range(20)]
+    with pytest.raises(RecallError):
+        near_vector_groups(spark.createDataFrame(rows, SCHEMA), max_rounds=0)
