@@ -9,13 +9,16 @@ with all others to audit the recall; while links are missing there, refinement
 goes on, with fresh signatures.
 
 Lists are short, so in a dense group they are saturated: all members are links
-and more would follow.  Links then only serve to find the groups, and lists are
-enlarged to whole groups, which are compared in blocks to count every link.
-Equal vectors are one vector with a weight throughout.
+and more would follow, also into other groups.  Links then only serve to find the
+groups, and lists are enlarged to whole groups.  Dense groups that lie near
+enough to each other to share a link are compared, and joined if they do; then
+each group is compared with itself in blocks to count every link.  Equal vectors
+are one vector with a weight throughout.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -87,7 +90,7 @@ def near_vector_groups(
         met = _best(_neighbours_in_order(units, turn))
         graph = materialize(_refined(materialize(met if graph is None else _best(graph.union(met))), units))
         links = graph.where(F.col("similarity") >= limit).select("a", "b")
-        groups = materialize(connected_components(links if groups is None else links.union(groups)))
+        groups = _joined(connected_components(links if groups is None else links.union(groups)), units, limit)
         missed = truth.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
         n_missed = missed.where(F.col("of_a").isNull() | F.col("of_b").isNull() | (F.col("of_a") != F.col("of_b"))).count()
         if n_missed <= (1 - recall) * n_true:
@@ -222,6 +225,54 @@ def _audit_links(units: DataFrame, audited: int, limit: float) -> DataFrame:
     return units.mapInPandas(compare, "a long, b long")
 
 
+def _joined(groups: DataFrame, units: DataFrame, limit: float) -> DataFrame:
+    """``groups`` with those made one that a link joins although the lists on
+    both of its sides are full.
+
+    Only groups of more than LIST vectors have full lists.  Each lies within some
+    angle of its first vector, so most pairs are ruled out by the angle between
+    these, and most members of the other pairs by theirs to the other group.
+    """
+    groups = materialize(groups)
+    dense = groups.groupBy("component").count().where(F.col("count") > LIST).select("component")
+    if len(dense.take(2)) < 2:
+        return groups
+    members = materialize(groups.join(dense, "component").join(units, "id").select("id", "component", "kind", "unit"))
+    first = members.where("id = component").groupBy("component", "kind").agg(F.min("unit").alias("unit_b"))
+    angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "similarity")))
+    apart = members.join(first.drop("kind"), "component").select(F.col("id").alias("a"), F.col("component").alias("b"), F.col("unit").alias("unit_a"), "unit_b")
+    reach = apart.mapInArrow(_similarities, _EDGE).groupBy(F.col("b").alias("component")).agg(F.max(angle).alias("reach"))
+    first = materialize(first.join(reach, "component"))
+    # Somewhat wider than the limit, against rounding.
+    widest = math.acos(max(-1.0, min(1.0, limit))) + 1e-6
+
+    def near(asks: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        between = np.arccos(np.clip(_matrix(asks["unit"]) @ _matrix(others["unit"]).T, -1, 1))
+        close = between <= asks["reach"].to_numpy()[:, None] + others["reach"].to_numpy() + widest
+        i, k = np.nonzero(close & (asks["id"].to_numpy()[:, None] != others["id"].to_numpy()))
+        return pd.DataFrame({"component": asks["id"].to_numpy()[i], "b": others["id"].to_numpy()[k]})
+
+    centres = first.select(F.col("kind").alias("team"), F.col("component").alias("id"), F.col("unit_b").alias("unit"), "reach")
+    pairs = materialize(_by_blocks(centres, near, "component long, b long"))
+    if pairs.isEmpty():
+        return groups
+
+    def link(asks: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        linked = _matrix(asks["unit"]) @ _matrix(others["unit"]).T >= limit
+        linked &= asks["component"].to_numpy()[:, None] != others["component"].to_numpy()
+        i, k = np.unravel_index(linked.argmax(), linked.shape)
+        n = int(linked[i, k])  # One link is enough to join two groups.
+        return pd.DataFrame({"a": asks["id"].to_numpy()[[i][:n]], "b": others["id"].to_numpy()[[k][:n]]})
+
+    facing = members.join(pairs, "component").join(first.select(F.col("component").alias("b"), "unit_b"), "b")
+    facing = facing.select(F.col("id").alias("a"), "b", F.col("unit").alias("unit_a"), "unit_b").mapInArrow(_similarities, _EDGE)
+    facing = facing.join(reach.withColumnRenamed("component", "b"), "b").where(angle <= F.col("reach") + widest)
+    facing = facing.select(F.col("a").alias("id"), "b").join(members, "id")
+    team = F.xxhash64(F.least("component", "b"), F.greatest("component", "b")).alias("team")
+    links = materialize(_by_blocks(facing.select(team, "id", "unit", "component"), link, "a long, b long"))
+    return groups if links.isEmpty() else materialize(connected_components(groups.toDF("a", "b").union(links)))
+
+
 def _count_links(groups: DataFrame, units: DataFrame, limit: float) -> DataFrame:
     """``(id, n_links)`` from a comparison of each group with itself."""
 

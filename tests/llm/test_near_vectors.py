@@ -41,6 +41,19 @@ def test_an_empty_table(spark):
     assert near_vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_dense_groups_are_joined_by_links_across(spark):
+    # Cosines of 0.99 inside each group, and of 0.94 from one to the other.
+    random = np.random.default_rng(8)
+    first, side = np.linalg.qr(random.normal(size=(64, 2)))[0].T
+    centers = [first, 0.95 * first + (1 - 0.95**2) ** 0.5 * side]
+    rows = [(i, (centers[i % 2] + random.normal(size=64) * 0.0125).tolist(), 1, None) for i in range(1200)]
+    found = near_vector_groups(spark.createDataFrame(rows, SCHEMA), 0.93, audited=0).collect()
+    units = np.array([row[1] for row in rows], np.float32).astype(float)
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    assert {r.component_id for r in found} == {0}
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()))
+
+
 def test_pairs_in_a_crowd_are_found(spark):
     # All vectors lie near one direction, so that their signatures begin alike.
     random = np.random.default_rng(9)
