@@ -4,7 +4,7 @@ The usual form is estimated robustly, by the minimum covariance determinant:
 from a start at medians and quartile ranges, concentration steps keep the three
 quarters of a group's rows that lie nearest to its centre and take the mean and
 covariance of these alone, so junk among the rows does not widen what counts as
-usual.  Every step is a grouped aggregation over a narrow table, with partial
+usual.  Texts of one and the same form, such as copies, count once.  Every step is a grouped aggregation over a narrow table, with partial
 sums made before the shuffle; a source that holds a third of all rows costs no
 task more than another.
 """
@@ -77,11 +77,14 @@ def judge_quality(
     stats = text_statistics(docs.select(*named)).withColumn("base_failed", (F.col("n_words") < 50) | repeated)
     stats = materialize(_with_cells(stats, len(groups), min_rows))
     form = stats.where("not base_failed").select("cell", F.array(*form_features().values()).alias("x"))
+    form = materialize(form.distinct())
 
     usual = materialize(_start(form, min_rows))
     for _ in range(steps):
         usual = materialize(_concentrate(form, usual))
-    scale = _reach(form, usual).select("cell", (F.lit(KEPT_QUANTILE) / F.greatest("reach", F.lit(1e-9))).alias("scale"))
+    # The nearest rows scatter less than all, never more: a scale above 1 would
+    # take back the least scatter where most rows are alike.
+    scale = _reach(form, usual).select("cell", (F.lit(KEPT_QUANTILE) / F.greatest("reach", F.lit(KEPT_QUANTILE))).alias("scale"))
 
     judged = stats.withColumn("x", F.array(*form_features().values())).join(usual.join(scale, "cell"), "cell", "left")
     distance = F.when(~F.col("base_failed"), _distance() * F.col("scale"))
