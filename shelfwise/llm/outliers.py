@@ -68,20 +68,25 @@ def judge_quality(
     far beyond what a normal distribution allows, as forms of short texts have
     long tails and junk lies much further out.  Groups of
     fewer than ``min_rows`` such texts are judged together with the other small
-    ones of the first group column, and if these are still few, with all small
-    ones; if even those are fewer than ``min_rows``, they are kept.  Null group
-    values form groups like any other value.  A null text counts as empty.
+    ones of the first group column; if these are still few, by the usual form of
+    all texts with that value, and if those are few, too, with all that are left
+    over or, in the end, by the usual form of all texts.  Medians and quartile
+    ranges serve as the usual form where fewer than ``min_rows`` forms are known.
+    Null group values form groups like any other value.  A null text counts as
+    empty.
     """
     named = [F.col(id_col), F.col(text_col).alias("text"), *(F.col(c).cast("string").alias(f"group{i}") for i, c in enumerate(groups))]
     repeated = F.col("n_repeat_words") * 100 > F.col("n_words") * 50
     stats = text_statistics(docs.select(*named)).withColumn("base_failed", (F.col("n_words") < 50) | repeated)
     stats = materialize(_with_cells(stats, len(groups), min_rows))
-    form = stats.where("not base_failed").select("cell", F.array(*form_features().values()).alias("x"))
+    form = stats.where("not base_failed").select(F.explode("informs").alias("cell"), F.array(*form_features().values()).alias("x"))
     form = materialize(form.distinct())
 
-    usual = materialize(_start(form, min_rows))
+    start = materialize(_start(form))
+    usual = start.where(F.col("n") >= min_rows).drop("n")
     for _ in range(steps):
         usual = materialize(_concentrate(form, usual))
+    usual = usual.union(start.where(F.col("n") < min_rows).drop("n"))
     # The nearest rows scatter less than all, never more: a scale above 1 would
     # take back the least scatter where most rows are alike.
     scale = _reach(form, usual).select("cell", (F.lit(KEPT_QUANTILE) / F.greatest("reach", F.lit(KEPT_QUANTILE))).alias("scale"))
@@ -90,18 +95,32 @@ def judge_quality(
     distance = F.when(~F.col("base_failed"), _distance() * F.col("scale"))
     usual_form = F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     judged = judged.withColumn("distance", distance).withColumn("kept", ~F.col("base_failed") & usual_form)
-    return judged.drop("x", "cell", "center", "precision", "scale", *(f"group{i}" for i in range(len(groups))))
+    return judged.drop("x", "cell", "informs", "center", "precision", "scale", *(f"group{i}" for i in range(len(groups))))
 
 
 def _with_cells(stats: DataFrame, n_groups: int, min_rows: int) -> DataFrame:
-    """Adds ``cell``, the group that a row is judged with."""
+    """Adds ``cell``, the group that a row is judged with, and ``informs``, the
+    groups whose usual form it helps to estimate."""
     keys = [F.coalesce(F.concat(F.lit("="), f"group{i}"), F.lit("-")) for i in range(n_groups)]
     stats = stats.withColumn("cell", F.to_json(F.array(*keys))).withColumn("wider", keys[0])
     usable = F.count(F.when(~F.col("base_failed"), 1))
     sizes = materialize(stats.groupBy("cell", "wider").agg(usable.alias("n")))
-    small = sizes.where(F.col("n") < min_rows).groupBy("wider").agg(F.sum("n").alias("n_wider"))
-    judged_with = F.when(F.col("n") >= min_rows, F.col("cell")).when(F.col("n_wider") >= min_rows, F.col("wider"))
-    cells = sizes.join(small, "wider", "left").select("cell", judged_with.otherwise("rest").alias("judged_with"))
+    n_small = F.coalesce(F.sum(F.when(F.col("n") < min_rows, F.col("n"))), F.lit(0))
+    wide = sizes.groupBy("wider").agg(F.sum("n").alias("n_wider"), n_small.alias("n_small"))
+    judged_with = (
+        F.when(F.col("n") >= min_rows, F.col("cell"))
+        .when(F.col("n_small") >= min_rows, F.concat(F.lit("small "), "wider"))
+        .when(F.col("n_wider") >= min_rows, F.col("wider"))
+        .otherwise("rest")
+    )
+    cells = materialize(sizes.join(wide, "wider").withColumn("judged_with", judged_with))
+    n_rest = cells.where("judged_with = 'rest'").agg(F.sum("n")).first()[0] or 0
+    few_left = 0 < n_rest < min_rows
+    if few_left:
+        cells = cells.withColumn("judged_with", F.when(F.col("judged_with") == "rest", "all").otherwise(F.col("judged_with")))
+    lends = F.col("n_small").between(1, min_rows - 1) & (F.col("n_wider") >= min_rows)
+    informs = F.array("judged_with", F.when(lends, F.col("wider")), F.lit("all" if few_left else None).cast("string"))
+    cells = cells.select("cell", "judged_with", F.array_distinct(F.array_compact(informs)).alias("informs"))
     return stats.join(cells, "cell").drop("cell", "wider").withColumnRenamed("judged_with", "cell")
 
 
@@ -117,14 +136,14 @@ def _reach(form: DataFrame, usual: DataFrame) -> DataFrame:
     return form.join(usual, "cell").groupBy("cell").agg(F.percentile_approx(_distance(), KEPT_SHARE, 1000).alias("reach"))
 
 
-def _start(form: DataFrame, min_rows: int) -> DataFrame:
-    """Medians and quartile ranges of the cells with enough rows."""
+def _start(form: DataFrame) -> DataFrame:
+    """Medians and quartile ranges of the cells, and their numbers of rows."""
     quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(len(FORM))]
     scatter = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SCATTER)) for i in range(len(FORM))]
     precision = [1 / (scatter[i] * scatter[i]) if i == j else F.lit(0.0) for i in range(len(FORM)) for j in range(len(FORM))]
     center = F.array(*(F.col(f"q{i}")[1] for i in range(len(FORM))))
-    cells = form.groupBy("cell").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= min_rows)
-    return cells.select("cell", center.alias("center"), F.array(*precision).alias("precision"))
+    cells = form.groupBy("cell").agg(F.count("*").alias("n"), *quartiles)
+    return cells.select("cell", center.alias("center"), F.array(*precision).alias("precision"), "n")
 
 
 def _concentrate(form: DataFrame, usual: DataFrame) -> DataFrame:
