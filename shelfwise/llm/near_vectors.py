@@ -298,4 +298,7 @@ def _by_blocks(members: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame
         asks, others = frame[frame["asks"]], frame[~frame["asks"]]
         return compare(asks, others) if len(asks) and len(others) else pd.DataFrame()
 
-    return asking.union(held).groupBy("team", "own", "other").applyInPandas(pair, schema)
+    # Dealt by pairs of blocks: the join has dealt them by team, which would leave
+    # a large one to a single task.
+    key = ["team", "own", "other"]
+    return asking.union(held).repartition(*key).groupBy(*key).applyInPandas(pair, schema)
