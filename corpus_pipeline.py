@@ -27,8 +27,11 @@ def keep_usual_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lines that ten or more documents hold stay in the first of them only, so
-    that a text with many copies is not lost altogether."""
-    return _with_text(docs, drop_common_lines(docs, min_docs=10, keep_first=True), F.col("kept_text"), "n_dropped")
+    that a text with many copies is not lost altogether.  Documents that are left
+    without a word go."""
+    cut = drop_common_lines(docs, min_docs=10, keep_first=True)
+    emptied = (F.col("n_dropped") > 0) & ~F.col("kept_text").rlike(r"\S")
+    return _with_text(docs, cut.where(~emptied), F.col("kept_text"), "n_dropped")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,3 +24,9 @@ def test_stages_of_an_empty_table(spark, tmp_path, no_docs):
     docs = no_docs.selectExpr("doc_id", "text", "lang", "source", "cast(0 as long) as n_chars")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
+def test_copies_emptied_of_their_lines_are_dropped(spark):
+    rows = [(i, "One line of words\nand another one", 0) for i in range(12)] + [(20, "", 0), (21, "One line of words\nand its own end", 0)]
+    kept = corpus_pipeline.drop_boilerplate_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 20, 21]
