@@ -35,6 +35,10 @@ KEPT_SHARE, KEPT_QUANTILE = 0.75, 6.626
 #: a group whose texts never hold a symbol does not reject one that holds two.
 LEAST_SCATTER = 0.04
 
+#: Distances are scaled up by this factor at most, which leaves half of the least
+#: scatter.
+MOST_SCALE = 4
+
 
 def form_features() -> dict[str, Column]:
     """Transformed statistics, near to normal for ordinary texts."""
@@ -87,9 +91,9 @@ def judge_quality(
     for _ in range(steps):
         usual = materialize(_concentrate(form, usual))
     usual = usual.union(start.where(F.col("n") < min_rows).drop("n"))
-    # The nearest rows scatter less than all, never more: a scale above 1 would
-    # take back the least scatter where most rows are alike.
-    scale = _reach(form, usual).select("cell", (F.lit(KEPT_QUANTILE) / F.greatest("reach", F.lit(KEPT_QUANTILE))).alias("scale"))
+    # Where most rows are alike, their reach is near 0; without a bound, the scale
+    # would take back the least scatter.
+    scale = _reach(form, usual).select("cell", (F.lit(KEPT_QUANTILE) / F.greatest("reach", F.lit(KEPT_QUANTILE / MOST_SCALE))).alias("scale"))
 
     judged = stats.withColumn("x", F.array(*form_features().values())).join(usual.join(scale, "cell"), "cell", "left")
     distance = F.when(~F.col("base_failed"), _distance() * F.col("scale"))
