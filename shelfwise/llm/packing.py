@@ -9,15 +9,18 @@ and cut wherever a sequence is full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.byte_pairs import TreeEncoder, encoded, encoder_of, read_vocabulary
+from shelfwise.llm.byte_pairs import PATTERN, encoded, encoder_of, read_vocabulary
 from shelfwise.llm.words import mix
 from shelfwise.session import materialize
 
@@ -26,6 +29,10 @@ DIMENSIONS, BITS = 3, 16
 #: Directions of hashed tokens.
 _DIRECTIONS = np.random.default_rng(9).normal(size=(1 << 12, DIMENSIONS)).astype(np.float32)
 
+#: ``tiktoken`` fails on runs of white space of about a million characters.
+LONG_GAP = 100_000
+_LONG_GAP = re.compile(rf"\s{{{LONG_GAP}}}")
+
 _PIECE = "doc long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -47,14 +54,33 @@ def pack_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     # Stored once: sorting by range reads its input twice.
     tokens = texts.mapInArrow(
-        lambda b: _tokens(b, encoder_of(vocabulary.value), end_id, width), "doc long, key long, packed binary"
+        lambda b: _tokens(b, fast_encoder_of(vocabulary.value), end_id, width), "doc long, key long, packed binary"
     )
     tokens = materialize(tokens)
     by_curve = tokens.repartitionByRange("key", "doc").sortWithinPartitions("key", "doc")
     return by_curve.mapInArrow(lambda b: _cut(b, length, width), _PIECE).withColumnRenamed("doc", id_col)
 
 
-def _tokens(batches: Iterator[pa.RecordBatch], encoder: TreeEncoder, end_id: int, width: str) -> Iterator[pa.RecordBatch]:
+class FastEncoder:
+    """The ids of a rank file by ``tiktoken``, for texts of any length."""
+
+    def __init__(self, vocabulary: bytes):
+        self._tree = encoder_of(vocabulary)
+        self._library = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=self._tree.ranks, special_tokens={})
+
+    def encode(self, text: str) -> Iterable[int]:
+        if len(text) >= LONG_GAP and _LONG_GAP.search(text):
+            return self._tree.encode(text)
+        return self._library.encode_ordinary(text)
+
+
+@lru_cache(maxsize=2)
+def fast_encoder_of(vocabulary: bytes) -> FastEncoder:
+    """One encoder for all tasks of a worker."""
+    return FastEncoder(vocabulary)
+
+
+def _tokens(batches: Iterator[pa.RecordBatch], encoder: FastEncoder, end_id: int, width: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, ids, ends in encoded(encoder, batch, "text", end=(end_id,)):
             place = np.add.reduceat(_DIRECTIONS[mix(ids.astype(np.uint64)) & np.uint64(len(_DIRECTIONS) - 1)], ends[:-1])

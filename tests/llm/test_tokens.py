@@ -60,6 +60,13 @@ def test_packed_pieces_hold_every_id_once(docs, texts):
         assert ends[-1] <= 256 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_long_runs_of_white_space_are_packed_whole(spark):
+    text = "a" + " " * 1_100_000 + "b" + "\n" * 150_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ids = [i for r in pack_documents(docs, ENGLISH).orderBy("start").collect() for i in np.frombuffer(r.ids, "<u4").tolist()]
+    assert ids[-1] == 1 and encoder_of(read_vocabulary(ENGLISH)).decode(ids[:-1]) == text.encode()
+
+
 def test_packing_of_odd_tables(spark, no_docs):
     assert pack_documents(no_docs, ENGLISH).count() == 0
     docs = spark.createDataFrame([(None, "a b"), (1, None), (1, None)], "doc_id long, text string")
