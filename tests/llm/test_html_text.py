@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from shelfwise.llm.html_text import extract_text, visible_text
@@ -23,6 +25,12 @@ CASES = {
     "1 < 2 and <> stay": "1 < 2 and <> stay",
     "<b><p>x</b></p></i>y": "x\n\ny",
     "<textarea><p>typed</textarea>": "<p>typed",
+    "<a title=Rock'n>visible text</a> <p>it's here</p> tail": "visible text\n\nit's here\n\ntail",
+    '<div class="a"">Hello</div><p x = "a>b">there': "Hello\n\nthere",
+    "a<b": "a",
+    "<table><tr><th colspan=2>Name<th>n<tr><td>Ann<td>Lee<td>7<tr><td>Bo<td>Fu<td>12</table>": "Name      n\nAnn  Lee  7\nBo   Fu   12",
+    "<table><tr><td rowspan=2>x<td>a<td>b<tr><td>c<td>d<tr><td>y<td>e</table>": "x  a  b\n   c  d\ny  e",
+    "<table><tr><td colspan=3>a long heading<tr><td>1<td>2<td>3<tr><td rowspan=0>z<tbody><tr><td>4</table>": "a long heading\n1  2  3\nz\n4",
     "": "",
 }
 
@@ -38,6 +46,18 @@ def test_deep_and_long_pages():
     assert visible_text("<p>word " * 20_000).count("word") == 20_000
 
 
+def test_hidden_text_stays_hidden_at_any_depth():
+    page = "<div>" * 300 + "<p hidden>secret<b>more</b></p>seen<section style='display:none'><div>no</div></section> too"
+    assert visible_text(page) == "seen too"
+
+
+@pytest.mark.parametrize("part", ['<a "x ', "</3", "<a b='", '<a b="', "<div><p hidden>", "<p><table><td>", "<div>", "<td colspan=999 rowspan=99>x", "<!-", "&#"])
+def test_malformed_pages_take_time_in_line_with_their_length(part):
+    begun = time.process_time()
+    visible_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - begun < 20
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "<p>a", "x"), (2, "<p>a", "x")], "page_id long, html string, TEXT string")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, ""), (2, "a"), (2, "a")]
