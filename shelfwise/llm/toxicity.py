@@ -20,28 +20,36 @@ from shelfwise.llm.words import TextSlice, byte_slices, slices
 #: Windows that are scored at once.
 BATCH_WINDOWS = 2048
 
+#: Bytes of a word that the training sample holds at most.
+LONGEST_WORD = 200
+
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 3000, max_chars: int = 6000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, max_labels: int = 3000, max_windows: int = 60_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: its id and ``score``, the probability of label 1.
 
     ``labels`` has the ids and the label (0 or 1) in a column ``label``.  The
     network learns from at most ``max_labels`` of these documents, half of them
-    toxic as far as there are any, chosen by a hash of their ids among those of
-    at most ``max_chars`` characters.  Scoring reads every text whole.  A text
-    without words, or a null one, has the score 0; without labels of both kinds,
-    so has every text.
+    toxic as far as there are any, chosen by a hash of their ids, and from at most
+    ``max_windows`` windows of theirs.  These are dealt in turn, spread over each
+    whole text, so only the longest texts give fewer than all.  Scoring reads every
+    text whole.  Repeated rows are scored each.  A text without words, or a null
+    one, has the score 0; without labels of both kinds, so has every text.
     """
-    known = labels.where("label in (0, 1)").select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("label"))
+    known = labels.where("label in (0, 1)").select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("label")).distinct()
     rates = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
-    picked = [known.where(F.col("label") == side).orderBy(F.xxhash64("id"), "id").limit(max_labels) for side in (0, 1)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # At most twice max_labels short rows are broadcast.
-    sample = texts.where(F.length("text").between(1, max_chars)).join(F.broadcast(picked[0].union(picked[1])), "id")
-    sample = sample.orderBy("label", F.xxhash64("id"), "id")
-    rows = pa.concat_tables(sample.where(F.col("label") == side).limit(max_labels // 2).toArrow() for side in (0, 1))
-    network = fit(rows["text"], rows["label"].to_numpy(), rates) if len(rates) == 2 else None
+    by_hash = F.xxhash64("id"), "id"
+    picked = [known.where(F.col("label") == side).orderBy(*by_hash).limit(max_labels) for side in (0, 1)]
+    # At most twice max_labels ids are broadcast, and half of them again.
+    found = texts.select("id").join(F.broadcast(picked[0].union(picked[1])), "id").distinct()
+    chosen = [found.where(F.col("label") == side).orderBy(*by_hash).limit(max_labels // 2) for side in (0, 1)]
+    sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id")
+    dealt = sample.select(F.xxhash64("id").alias("document"), "label", "text").mapInArrow(sample_windows, SAMPLE)
+    rows = dealt.orderBy("turn", "document", "words").limit(max_windows).toArrow()
+    rows = rows.sort_by([("document", "ascending"), ("turn", "ascending"), ("words", "ascending")])
+    network = fit(rows["words"], rows["document"].to_numpy(), rows["label"].to_numpy(), rates) if len(rates) == 2 else None
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,22 +77,48 @@ def _logits(network: GatedNetwork, table: WordTable, words: np.ndarray) -> np.nd
     return np.concatenate([network.logits(gates, words[i : i + BATCH_WINDOWS]) for i in range(0, len(words), BATCH_WINDOWS)]).astype(float)
 
 
+SAMPLE = "document long, label int, turn long, words string"
+
+
+def sample_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the texts as a text of its own.  ``turn`` numbers those of
+    one text so that any first few are spread over it.  Only the first LONGEST_WORD
+    bytes of a word are kept."""
+    for batch in batches:
+        for first, part in slices(batch["text"], fold_case=True):
+            text, words = windows(part.n_words, part.first_word[:-1])
+            if not len(text):
+                continue
+            starts = np.unique(text, return_index=True)[1]
+            place = np.arange(len(text)) - np.repeat(starts, np.diff(np.append(starts, len(text))))
+            order = np.lexsort((place * 0.6180339887498949 % 1, text))
+            turn = np.empty_like(place)
+            turn[order] = place
+            data, start, end = part.data.tobytes(), part.start, np.minimum(part.end, part.start + LONGEST_WORD)
+            joined = [b" ".join(data[start[w] : end[w]] for w in row if w >= 0).decode(errors="ignore") for row in words]
+            columns = {c: batch[c].take(pa.array(text + first)) for c in ("document", "label")}
+            yield pa.RecordBatch.from_pydict({**columns, "turn": turn, "words": joined})
+
+
 def fit(
     texts: pa.ChunkedArray,
+    document: np.ndarray,
     labels: np.ndarray,
     rates: dict[int, int],
     rounds: int = 14,
     batch: int = 64,
     vocabulary_size: int = 4000,
 ) -> GatedNetwork | None:
-    """A network trained on documents with ``labels``; ``rates`` are the numbers
-    of either label where the documents come from."""
-    _, data, offsets = next(byte_slices(texts, limit=1 << 40), (0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
-    part = TextSlice(data, offsets, fold_case=True)
-    text, words = windows(part.n_words, part.first_word[:-1])
-    if len(np.unique(labels[text])) < 2:
+    """A network trained on windows, those of one ``document`` side by side, with
+    the ``labels`` of their documents; ``rates`` are the numbers of either label
+    where the documents come from."""
+    if len(np.unique(labels)) < 2:
         return None
-    network = GatedNetwork(_common_words(part, vocabulary_size))
+    _, data, offsets = next(byte_slices(texts, limit=1 << 40))
+    part = TextSlice(data, offsets, fold_case=True)
+    words = windows(part.n_words, part.first_word[:-1])[1]
+    text = np.unique(document, return_inverse=True)[1]
+    network = GatedNetwork(_common_words(part, text, vocabulary_size))
     table = WordTable(part, network.vocabulary)
     words = np.where(words < 0, -1, table.word[words])
     random, learner = np.random.default_rng(5), Adam(network.weights, rate=0.01)
@@ -97,21 +131,23 @@ def fit(
         order = random.permutation(chosen)
         for i in range(0, len(order), batch):
             some = order[i : i + batch]
-            learner.step(network.gradients(table, words[some], labels[text[some]]))
+            learner.step(network.gradients(table, words[some], labels[some]))
         if turn > 1:
             logits = _logits(network, table, words)
             chosen = np.lexsort((logits, text))[ends - 1]
         else:
             chosen = random.integers(starts, ends)
-    toxic = labels[text[chosen]].mean()
+    toxic = labels[chosen].mean()
     network.shift = float(np.log(rates[1] / rates[0]) - np.log(toxic / (1 - toxic)))
     return network
 
 
-def _common_words(part: TextSlice, size: int, min_docs: int = 3) -> np.ndarray:
-    """Sorted hashes of the words that most documents hold."""
+def _common_words(part: TextSlice, text: np.ndarray, size: int, min_docs: int = 3) -> np.ndarray:
+    """Sorted hashes of the words that most documents hold; ``text`` numbers the
+    document of each row."""
     words, index = np.unique(part.word_hash, return_inverse=True)
-    pairs = np.unique(index * part.rows + part.row_of_word())
-    docs = np.bincount(pairs // part.rows, minlength=len(words))
+    n_texts = text.max() + 1
+    pairs = np.unique(index * n_texts + text[part.row_of_word()])
+    docs = np.bincount(pairs // n_texts, minlength=len(words))
     common = np.argsort(-docs, kind="stable")[:size]
     return np.sort(words[common[docs[common] >= min_docs]])
