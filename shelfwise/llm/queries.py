@@ -20,6 +20,7 @@ from shelfwise.llm.near_vectors import near_vector_groups
 from shelfwise.llm.outliers import judge_quality
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.passages import remove_repeated_passages
+from shelfwise.llm.personal_data import KINDS, find_personal_data
 from shelfwise.llm.preferences import score_quality
 from shelfwise.llm.toxicity import score_toxicity
 
@@ -107,3 +108,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every web page."""
     return extract_text(_table(spark, folder, "pages"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data: ``base_sha256`` stands for the
+    spans in the usual forms, ``spans`` lists these and the added ones."""
+    found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    usual = F.filter("spans", lambda span: ~span["added"])
+    counts = [F.size(F.filter(usual, lambda span, k=kind: span["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed(usual), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
