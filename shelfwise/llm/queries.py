@@ -21,7 +21,9 @@ from shelfwise.llm.outliers import judge_quality
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.passages import remove_repeated_passages
 from shelfwise.llm.personal_data import KINDS, find_personal_data
+from shelfwise.llm.phrases import collocations
 from shelfwise.llm.preferences import score_quality
+from shelfwise.llm.source_terms import source_divergence
 from shelfwise.llm.toxicity import score_toxicity
 
 #: Documents are predicted to have label 1 from this score on.
@@ -121,3 +123,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest phrases of two to five words."""
+    return collocations(_table(spark, folder, "documents"))
