@@ -143,7 +143,7 @@ def _windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, names: lis
     """Counts of the longest windows of each slice."""
     for batch in batches:
         for part, lang, langs, beside, pairs in _scanned(batch):
-            bit = pairs.view(np.int64) % PAIR_BITS
+            bit = pairs.view(np.int64) % (len(frequent) * 8)
             goes_on = np.append(beside & (frequent[bit >> 3] >> (bit & 7) & 1).astype(bool), False)
             at, size = np.arange(len(goes_on)), np.ones(len(goes_on), np.int64)
             for k in range(1, len(names)):
