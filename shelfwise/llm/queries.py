@@ -117,7 +117,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     spans in the usual forms, ``spans`` lists these and the added ones."""
     found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
     usual = F.filter("spans", lambda span: ~span["added"])
-    counts = [F.size(F.filter(usual, lambda span, k=kind: span["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(usual, lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(usual), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
