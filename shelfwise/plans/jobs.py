@@ -357,6 +357,20 @@ def stream_store_day_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_day_totals_stream(spark, source_dir, f"{run}/totals", f"{run}/checkpoint")
 
 
+def apply_sales_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide table after all daily deliveries, each merged by rewriting only
+    the days that it changes."""
+    from shelfwise.plans.wide import clean_from_source
+    from shelfwise.session import new_run_dir
+    from shelfwise.streaming.deliveries import SalesStore, apply_deliveries
+
+    run = new_run_dir(spark, "deliveries")
+    store = SalesStore(spark, source_dir, f"{run}/tables")
+    store.load(clean_from_source(spark, source_dir, "store_sales"))
+    apply_deliveries(store, source_dir, f"{run}/checkpoint")
+    return store.wide()
+
+
 # ---------------------------------------------------------- curated sales
 
 

@@ -12,12 +12,14 @@ DATASETS = ("store_sales", "stores", "daily_transactions", "oil_prices", "holida
 
 #: Source columns of each extract, with their names, order and types as the
 #: source files carry them.  Dates are ``yyyy-MM-dd`` text until cleaning.
+#: ``sales_deliveries`` holds sales lines that arrive after the extract.
 SOURCE_DDL = {
     "store_sales": "id bigint, date string, store_nbr bigint, family string, sales double, onpromotion bigint",
     "stores": "store_nbr bigint, city string, state string, type string, cluster bigint",
     "daily_transactions": "date string, store_nbr bigint, transactions bigint",
     "oil_prices": "date string, dcoilwtico double",
     "holiday_events": "date string, type string, locale string, locale_name string, description string, transferred boolean",
+    "sales_deliveries": "delivery_date string, id bigint, date string, store_nbr bigint, family string, sales double, onpromotion bigint",
 }
 
 

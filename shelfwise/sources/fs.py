@@ -3,6 +3,8 @@ code works on local disk, HDFS and object stores."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +53,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that is either absent or whole.  Fails if there
+    is one already."""
+    folder, name = path.rsplit("/", 1)
+    unfinished = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    write_text(spark, unfinished, text)
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath) or not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(unfinished), hpath):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

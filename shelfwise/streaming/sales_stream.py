@@ -34,19 +34,20 @@ from shelfwise.sources.extracts import check_schema, locate_extract
 
 
 def read_sales_stream(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, dataset: str = "store_sales"
 ) -> DataFrame:
-    """The sales extract as a stream of raw rows in the declared schema.
+    """The sales extract, or the deliveries that follow it, as a stream of raw
+    rows in the declared schema.
 
     The files present now are checked against the declared schema first;
     an extract that is a single file is watched through its folder with a
     name filter.
     """
-    path, fmt = locate_extract(spark, source_dir, "store_sales")
-    declared = source_schema("store_sales")
+    path, fmt = locate_extract(spark, source_dir, dataset)
+    declared = source_schema(dataset)
     if fmt != "parquet":
         raise ValueError("the sales stream reads Parquet files")
-    check_schema(spark.read.parquet(path).schema, declared, "store_sales")
+    check_schema(spark.read.parquet(path).schema, declared, dataset)
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
