@@ -392,3 +392,23 @@ def monthly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
 def local_holiday_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     events = read_extract(spark, source_dir, "holiday_events")
     return curated.local_holiday_impact(curated.usable_lines(spark, source_dir), events)
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All subtotals for the dashboard, written whole as the table's next version."""
+    from shelfwise.plans.cube import dashboard_cube as cube
+    from shelfwise.plans.wide import clean_from_source
+    from shelfwise.sources.tables import read_table, write_table
+
+    receipts = clean_from_source(spark, source_dir, "daily_transactions")
+    path = f"{_workspace(spark, 'dashboard').root}/cube"
+    write_table(cube(curated.usable_lines(spark, source_dir), receipts, holiday_per_date(spark, source_dir)), path)
+    return read_table(spark, path)
+
+
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales of each store and family for the coming 16 days, and the same
+    for the last 16 known days, to compare."""
+    from shelfwise.plans.forecast import sales_forecast as forecast
+
+    return forecast(curated.usable_lines(spark, source_dir), holiday_per_date(spark, source_dir))

@@ -7,10 +7,10 @@ price changes because a date with a quote now has sales, are written anew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.cleaning import clean_table
+from shelfwise.functions.dates import parse_date_strict
 from shelfwise.operators.consolidation import daily_oil_filled, holiday_per_date, widen
 from shelfwise.plans.wide import clean_from_source
 from shelfwise.schemas import WIDE_DDL
@@ -25,6 +25,15 @@ SALES_DDL = "id bigint, date date, store_nbr bigint, family string, sales double
 MOST_BROADCAST = 500_000
 
 
+def _day_of_line() -> Column:
+    return F.coalesce(F.col("date").cast("string"), F.lit(UNDATED))
+
+
+def _ids(lines: DataFrame, few: bool) -> DataFrame:
+    ids = lines.select("id").distinct()
+    return F.broadcast(ids) if few else ids
+
+
 class SalesStore:
     """The clean sales table, one row an id, and the wide table made of it."""
 
@@ -34,6 +43,7 @@ class SalesStore:
         self._stores = clean_from_source(spark, source_dir, "stores")
         self._transactions = clean_from_source(spark, source_dir, "daily_transactions")
         self._oil = materialize(clean_from_source(spark, source_dir, "oil_prices"))
+        self._prices: dict[str, float | None] = {}  # those last computed
         self._holidays = materialize(holiday_per_date(clean_from_source(spark, source_dir, "holiday_events")))
 
     def load(self, sales: DataFrame) -> State:
@@ -45,43 +55,53 @@ class SalesStore:
         loaded = State(days={"sales": written})
         return self._publish_with_wide(state, "", written, loaded, set(written))
 
-    def apply(self, delivery_date: str, lines: DataFrame) -> State:
-        """Merge the clean ``lines`` of one delivery.  A line replaces that of its
-        id in all values, or is new.  Deliveries before the last one applied are
-        left out; the last one may come again."""
+    def apply(self, deliveries: DataFrame) -> State:
+        """Merge clean lines with the ``delivery_date`` they came on, one delivery
+        after another.  A line replaces that of its id in all values, or is new.
+        Deliveries before the last one applied are left out; that one may come again."""
         state = self.tables.state()
-        if delivery_date < state.change:
-            return state
-        lines = materialize(lines.dropDuplicates(["id"]))
-        ids = lines.select("id")
-        if lines.count() <= MOST_BROADCAST:
-            ids = F.broadcast(ids)
-        day = F.coalesce(F.col("date").cast("string"), F.lit(UNDATED)).alias("day")
-        replaced = self.tables.read("sales", state).select("id", "date").join(ids, "id", "left_semi")
-        # At most one row for each day of the calendar.
-        changed = {row.day for row in replaced.select(day).union(lines.select(day)).distinct().collect()}
-        kept = self.tables.read("sales", state, changed).join(ids, "id", "left_anti")
-        written = self.tables.write("sales", kept.unionByName(lines))
-        days = {d: f for d, f in state.days["sales"].items() if d not in changed} | written
-        return self._publish_with_wide(state, delivery_date, written, State(days={"sales": days}), changed)
+        fresh = deliveries.where(F.col("delivery_date") >= state.change)
+        lines = materialize(fresh.dropDuplicates(["delivery_date", "id"]))
+        few = lines.count() <= MOST_BROADCAST
+        for row in self._touched_days(state, lines, few):
+            delivery = lines.where(F.col("delivery_date") == row.delivery_date).drop("delivery_date")
+            changed = set(row.days)
+            kept = self.tables.read("sales", state, changed).join(_ids(delivery, few), "id", "left_anti")
+            written = self.tables.write("sales", kept.unionByName(delivery))
+            days = {d: f for d, f in state.days["sales"].items() if d not in changed} | written
+            state = self._publish_with_wide(state, row.delivery_date, written, State(days={"sales": days}), changed)
+        return state
+
+    def _touched_days(self, state: State, lines: DataFrame, few: bool) -> list[Row]:
+        """The days that each delivery adds a line to or takes one from.  Stored
+        lines are searched once for all of them."""
+        stored = self.tables.read("sales", state).select("id", _day_of_line().alias("stored_day")).join(_ids(lines, few), "id", "left_semi")
+        last = F.lag(_day_of_line()).over(Window.partitionBy("id").orderBy("delivery_date"))
+        days = lines.select("id", "delivery_date", _day_of_line().alias("day"), last.alias("last_day")).join(stored, "id", "left")
+        day = F.explode(F.array("day", F.coalesce("last_day", "stored_day"))).alias("day")
+        days = days.select("delivery_date", day).where("day is not null")
+        # At most one value for each day of the calendar.
+        return days.groupBy("delivery_date").agg(F.collect_set("day").alias("days")).orderBy("delivery_date").collect()
 
     def _publish_with_wide(self, last: State, change: str, written: dict[str, str], new: State, changed: set[str]) -> State:
         """Write the wide rows of all days that differ from ``last``, and publish."""
-        oil, before = self._oil_of(new), self._oil_of(last)
-        prices, old_prices = ({row.date: row.oil_price for row in x.collect()} for x in (oil, before))
-        moved = {str(date) for date, price in prices.items() if date in old_prices and old_prices[date] != price}
-        stale = changed | moved
-        dates = [date for date in prices if str(date) in stale]
-        transactions = self._transactions.where(F.col("date").isin(dates)) if last.number else self._transactions
+        old_prices = self._prices_of(last)
+        prices = old_prices if new.days["sales"].keys() == last.days.get("sales", {}).keys() else self._prices_of(new)
+        self._prices = prices
+        stale = changed | {day for day, price in prices.items() if day in old_prices and old_prices[day] != price}
+        transactions = self._transactions.where(F.col("date").cast("string").isin(*stale)) if last.number else self._transactions
+        oil = self.spark.createDataFrame(list(prices.items()), "date string, oil_price double").withColumn("date", F.col("date").cast("date"))
         wide = widen(self.tables.read("sales", new, stale), self._stores, transactions, oil, self._holidays)
         wide_written = self.tables.write("wide", wide)
         return self.tables.publish(last, change, {"sales": written, "wide": wide_written}, {"sales": changed, "wide": stale})
 
-    def _oil_of(self, state: State) -> DataFrame:
-        """The oil price of each sales date, which the state lists."""
-        dates = [(day,) for day in state.days.get("sales", {}) if day != UNDATED]
-        sales_dates = self.spark.createDataFrame(dates, "date string").select(F.col("date").cast("date"))
-        return daily_oil_filled(sales_dates, self._oil)
+    def _prices_of(self, state: State) -> dict[str, float | None]:
+        """The oil price of each sales date, one for a day of the calendar."""
+        days = [day for day in state.days.get("sales", {}) if day != UNDATED]
+        if self._prices.keys() != set(days):
+            sales_dates = self.spark.createDataFrame([(day,) for day in days], "date string").select(F.col("date").cast("date"))
+            self._prices = {str(row.date): row.oil_price for row in daily_oil_filled(sales_dates, self._oil).collect()}
+        return self._prices
 
     def wide(self) -> DataFrame:
         return self.tables.read("wide", self.tables.state())
@@ -95,10 +115,8 @@ def apply_deliveries(store: SalesStore, source_dir: str, checkpoint: str, max_fi
     of their dates.  A run that was stopped goes on where it was."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        for row in batch.select("delivery_date").distinct().orderBy("delivery_date").collect():
-            lines = batch.where(F.col("delivery_date") == row.delivery_date)
-            store.apply(row.delivery_date, clean_table(lines, "store_sales"))
+        date = parse_date_strict("date", "store_sales.date").alias("date")
+        store.apply(batch.select("delivery_date", "id", date, "store_nbr", "family", "sales", "onpromotion"))
 
     stream = read_sales_stream(store.spark, source_dir, max_files_per_trigger, "sales_deliveries")
     query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

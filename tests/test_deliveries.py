@@ -5,6 +5,7 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import day, sale, write_extracts
 from shelfwise.plans.wide import clean_from_source, wide_from_source
@@ -70,17 +71,10 @@ def test_deliveries_equal_a_rebuild(spark, scratch, source):
     # The last delivery may come again, and an older one is left out.
     before = sorted(map(repr, store.wide().collect()))
     for rows in (SECOND, FIRST):
-        lines = spark.createDataFrame([r[1:] for r in rows], source_schema("store_sales")).withColumn("date", wide_date())
-        store.apply(rows[0][0], lines)
+        store.apply(spark.createDataFrame(rows, source_schema("sales_deliveries")).withColumn("date", F.col("date").cast("date")))
     assert sorted(map(repr, store.wide().collect())) == before
 
 
-def wide_date():
-    from pyspark.sql import functions as F
-
-    return F.col("date").cast("date")
-
-
 def test_a_stopped_run_goes_on(spark, scratch, source, monkeypatch):
     store = SalesStore(spark, source, f"{scratch}/tables")
     store.load(clean_from_source(spark, source, "store_sales"))
@@ -109,3 +103,28 @@ def test_a_bad_date_leaves_the_tables_as_they_were(spark, scratch, source):
     with pytest.raises(Exception, match="bad store_sales.date text"):
         apply_deliveries(store, source, f"{scratch}/checkpoint")
     assert store.tables.state() == before
+
+
+def test_all_deliveries_equal_the_updated_extract(spark, data_dir):
+    """On the sample tables, against SQL over the lines that should be left."""
+    import duckdb
+
+    from compare import TABLES, diff_rows
+    from shelfwise.plans.jobs import apply_sales_deliveries
+    from shelfwise.plans.reference_sql import reference_sql
+
+    source = os.path.join(data_dir, "sf0.001")
+    con = duckdb.connect()
+    for table in TABLES[1:]:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source}/{table}.parquet')")
+    columns = "id, date, store_nbr, family, sales, onpromotion"
+    con.execute(
+        f"""CREATE TABLE store_sales AS SELECT {columns} FROM (
+            SELECT '' AS delivery_date, {columns} FROM read_parquet('{source}/store_sales.parquet')
+            UNION ALL SELECT delivery_date, {columns} FROM read_parquet('{source}/sales_deliveries.parquet')
+        ) QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivery_date DESC) = 1"""
+    )
+    found = con.execute(reference_sql("consolidate_wide"))
+    columns, expected = [c[0] for c in found.description], found.fetchall()
+    df = apply_sales_deliveries(spark, source)
+    assert diff_rows(df.columns, [tuple(r) for r in df.collect()], columns, expected) == []
