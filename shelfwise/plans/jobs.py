@@ -412,3 +412,20 @@ def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from shelfwise.plans.forecast import sales_forecast as forecast
 
     return forecast(curated.usable_lines(spark, source_dir), holiday_per_date(spark, source_dir))
+
+
+def sales_period_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical and high line sales of every month, year and the whole span, from
+    stored daily summaries."""
+    from shelfwise.plans import summaries
+
+    path = f"{_workspace(spark, 'summaries').root}/days"
+    summaries.store_summaries(summaries.day_summaries(curated.usable_lines(spark, source_dir)), path)
+    return summaries.period_summaries(summaries.read_summaries(spark, path))
+
+
+def families_sold_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often any two product families sell in one store on one day."""
+    from shelfwise.plans.baskets import families_sold_together as together
+
+    return together(curated.usable_lines(spark, source_dir))

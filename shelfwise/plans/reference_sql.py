@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 SHARED = ("wide_table", "curated_lines")
-FROM_CURATED = ("curated_sales", "sales_outliers", "monthly_seasonality", "local_holiday_impact", "dashboard_cube")
+FROM_CURATED = ("curated_sales", "sales_outliers", "monthly_seasonality", "local_holiday_impact", "dashboard_cube", "families_sold_together")
 
 
 def _read(name: str) -> str:
