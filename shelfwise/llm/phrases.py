@@ -4,21 +4,23 @@ Only the longest window at each word is counted, as columns of its first to last
 word, padded where the piece of text ends.  A rollup over these columns then sums
 the windows that share a beginning, which gives the counts of all shorter phrases.
 
-Windows also end where two neighbours meet too rarely for any phrase with both to
-count.  A first pass finds such neighbours by hashes, and keeps the frequent ones
-in a bitmap of fixed size.  A bit may stand for several pairs: this lets some
-windows be longer than needed, and changes no count.
+Windows also end where two or three neighbours meet too rarely for any phrase with
+them to count.  Two passes before find the frequent pairs, and the frequent triples
+of such pairs, by hashes, and keep them in bitmaps of fixed size.  A bit may stand
+for several runs: this lets some windows be longer than needed, and changes no count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +28,11 @@ from shelfwise.llm.gated_network import spans
 from shelfwise.llm.words import RunHasher, TextSlice, byte_slices, mix
 from shelfwise.session import materialize
 
-#: Bits of the bitmap of frequent neighbours (8 MB), and of one stored part.
-PAIR_BITS, PART_BITS = 1 << 26, 1 << 15
+#: Bits of a bitmap of frequent runs (8 MB), and of one stored part.
+RUN_BITS, PART_BITS = 1 << 26, 1 << 15
 
 #: Bytes of text that are counted at once.
-SLICE = 2 << 20
+SLICE = 1 << 20
 
 #: Bytes as they are read: A-Z in lower case, \x0A for what ends a piece, a space
 #: for what stands between words.
@@ -56,12 +58,16 @@ def collocations(
     occur."""
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"))
-    frequent = spark.sparkContext.broadcast(_frequent_pairs(texts, min_count))
+    frequent = spark.sparkContext.broadcast([])
+    for _ in range(2):
+        frequent = spark.sparkContext.broadcast([*frequent.value, _frequent_runs(texts, frequent, min_count)])
     names = [f"w{i}" for i in range(1, longest + 1)]
     schema = "lang string, " + "".join(f"{name} string, " for name in names) + "n long"
     windows = texts.mapInArrow(lambda batches: _windows(batches, frequent.value, names), schema)
 
     size = F.lit(longest) - reduce(Column.__add__, (F.grouping(name) for name in names))
+    # Summed before the rollup multiplies them: most windows are single words.
+    windows = windows.groupBy("lang", *names).agg(F.sum("n").alias("n"))
     counts = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), size.cast("int").alias("size"), F.grouping("lang").alias("all"))
     words = F.array_compact(F.array(*names))
     # A beginning that reaches into the padding is a shorter phrase, counted as such.
@@ -104,55 +110,79 @@ def _ranked(found: DataFrame, top: int) -> DataFrame:
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
-def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bitmap of the hashes of neighbours that meet ``min_count`` times or more."""
-    hashes = texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    bit = F.pmod("pair", F.lit(PAIR_BITS)) + 1  # Spark numbers bits from 1.
-    bits = hashes.where(F.col("n") >= min_count).select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("bit"))
-    bitmap = np.zeros(PAIR_BITS // 8, np.uint8).reshape(-1, PART_BITS // 8)
+def _frequent_runs(texts: DataFrame, shorter: Broadcast, min_count: int) -> np.ndarray:
+    """Bitmap of the hashes of runs that occur ``min_count`` times or more; runs
+    are a word longer than those of the last bitmap of ``shorter``."""
+    counts = texts.mapInArrow(lambda batches: _run_counts(batches, shorter.value), "run long, n long")
+    counts = counts.groupBy("run").agg(F.sum("n").alias("n"))
+    bit = F.pmod("run", F.lit(RUN_BITS)) + 1  # Spark numbers bits from 1.
+    bits = counts.where(F.col("n") >= min_count).select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("bit"))
+    bitmap = np.zeros(RUN_BITS // 8, np.uint8).reshape(-1, PART_BITS // 8)
     for row in bits.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
         bitmap[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return bitmap.ravel()
 
 
-def _scanned(batch: pa.RecordBatch) -> Iterator[tuple[TextSlice, np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
-    """Slices of the texts; each text's language, as an index into all; and which
-    words stand beside the next in one piece, with the hashes of these pairs."""
+class Scanned(NamedTuple):
+    """A slice of texts and, for each of its words, the language (an index into
+    ``langs``) and whether the next word stands in the same piece."""
+
+    part: TextSlice
+    lang: np.ndarray
+    langs: pa.Array
+    beside: np.ndarray
+    salt: np.ndarray
+
+    def runs(self, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The runs that are a word longer than those of the last bitmap and may be
+        frequent: their first words and hashes.  Also, for each bitmap, whether a
+        frequent run begins at each word."""
+        hashes, starts, possible = RunHasher(self.part.word_hash), [], self.beside
+        for size, bitmap in enumerate([*frequent, None], 2):
+            at = np.flatnonzero(possible)
+            run = hashes(at, at + size) ^ self.salt[self.lang[at]]
+            if bitmap is None:
+                return at, run, starts
+            bit = run.view(np.int64) % (len(bitmap) * 8)
+            starts.append(np.zeros(len(self.lang), bool))
+            starts[-1][at] = bitmap[bit >> 3] >> (bit & 7) & 1
+            possible = starts[-1] & np.append(starts[-1][1:], False)
+
+
+def _scanned(batch: pa.RecordBatch) -> Iterator[Scanned]:
     langs = batch["lang"].dictionary_encode()
     salt = mix(np.array([crc32(lang.as_py().encode()) for lang in langs.dictionary], np.uint64))
     for row, data, offsets in byte_slices(batch["text"], SLICE):
         part = TextSlice(_READ[data], offsets)
-        if not len(part.start):
-            continue
-        lang = langs.indices.to_numpy()[row : row + part.rows][part.row_of_word()]
-        ends = np.cumsum(part.data == 0x0A)[part.start]
-        texts = part.row_of_word()
-        beside = (ends[1:] == ends[:-1]) & (texts[1:] == texts[:-1])
-        at = np.arange(len(ends) - 1)
-        yield part, lang, langs.dictionary, beside, RunHasher(part.word_hash)(at, at + 2) ^ salt[lang[:-1]]
+        if len(part.start):
+            texts = part.row_of_word()
+            ends = np.cumsum(part.data == 0x0A, dtype=np.int32)[part.start]
+            beside = np.append((ends[1:] == ends[:-1]) & (texts[1:] == texts[:-1]), False)
+            yield Scanned(part, langs.indices.to_numpy()[row : row + part.rows][texts], langs.dictionary, beside, salt)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_counts(batches: Iterator[pa.RecordBatch], shorter: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, _, beside, pairs in _scanned(batch):
-            pair, n = np.unique(pairs[beside], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pair.view(np.int64), "n": n})
+        for scanned in _scanned(batch):
+            # Half of a hash is shorter to send, and can only raise a count.
+            run, n = np.unique(scanned.runs(shorter)[1].astype(np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"run": run.astype(np.int64), "n": n})
 
 
-def _windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], frequent: list[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Counts of the longest windows of each slice."""
     for batch in batches:
-        for part, lang, langs, beside, pairs in _scanned(batch):
-            bit = pairs.view(np.int64) % (len(frequent) * 8)
-            goes_on = np.append(beside & (frequent[bit >> 3] >> (bit & 7) & 1).astype(bool), False)
-            at, size = np.arange(len(goes_on)), np.ones(len(goes_on), np.int64)
-            for k in range(1, len(names)):
-                # The window reaches its word k if it reached the one before, which goes on.
-                size += (size == k) & goes_on[np.minimum(at + k - 1, len(at) - 1)]
-            key = RunHasher(part.word_hash)(at, at + size) ^ mix(lang.astype(np.uint64))
+        for scanned in _scanned(batch):
+            part, lang = scanned.part, scanned.lang
+            pairs, triples = scanned.runs(frequent)[2]
+            at, size = np.arange(len(lang)), 1 + pairs.astype(np.int64)
+            for k in range(2, len(names)):
+                # A window of k words grows if its last two and the next are frequent.
+                size += (size == k) & triples[np.minimum(at + k - 2, len(at) - 1)]
+            key = RunHasher(part.word_hash)(at, at + size) ^ scanned.salt[lang]
             _, first, n = np.unique(key, return_index=True, return_counts=True)
             words = {name: _words(part, np.where(size[first] > k, first + k, -1)) for k, name in enumerate(names)}
-            yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(lang[first])), **words, "n": n})
+            yield pa.RecordBatch.from_pydict({"lang": scanned.langs.take(pa.array(lang[first])), **words, "n": n})
 
 
 def _words(part: TextSlice, words: np.ndarray) -> pa.Array:

@@ -30,10 +30,10 @@ def plain_collocations(rows, longest, min_count, covered_percent, top):
     return result
 
 
-@pytest.mark.parametrize("pair_bits, percent", [(1 << 26, 100), (1 << 15, 80)])
-def test_equals_the_plain_statement(spark, monkeypatch, pair_bits, percent):
-    # With few bits, most pairs share theirs with a frequent one.
-    monkeypatch.setattr(phrases, "PAIR_BITS", pair_bits)
+@pytest.mark.parametrize("run_bits, percent", [(1 << 26, 100), (1 << 15, 80)])
+def test_equals_the_plain_statement(spark, monkeypatch, run_bits, percent):
+    # With few bits, most runs share theirs with a frequent one.
+    monkeypatch.setattr(phrases, "RUN_BITS", run_bits)
     monkeypatch.setattr(phrases, "SLICE", 3000)
     draw = random.Random(3)
     fixed = ["new york city", "New York", "as well as", "on the other hand side", "the", "a\tb", "é ß", "one, two", "one two;"]
