@@ -39,6 +39,11 @@ def r3(c: Column | str) -> Column:
     return round_half_away(c, 3)
 
 
+def r6(c: Column | str) -> Column:
+    """Six decimals: differences of sales."""
+    return round_half_away(c, 6)
+
+
 def pct_change(new: Column | str, base: Column | str) -> Column:
     """``(new - base) / base * 100``; null when the base is 0 or null."""
     new, base = _col(new), _col(base)
@@ -90,6 +95,12 @@ def units_total(c: Column | str) -> Column:
     return F.sum(_col(c).cast(DecimalType(38, 0))) * F.lit(_UNIT)
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a column of doubles that the order of rows does not change: exact in
+    millionths, with what these cannot hold."""
+    return units_value(F.sum(to_units(c))).cast("double") + F.sum(to_rest(c))
+
+
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation over the pairs where both values are present.
 

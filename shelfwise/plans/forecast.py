@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import to_rest, to_units, units_value
+from shelfwise.functions.numeric import exact_sum
 from shelfwise.session import materialize
 
 #: Days that are forecast, days of history that count, and daily sums that make a
@@ -37,8 +37,7 @@ def sales_forecast(lines: DataFrame, holidays: DataFrame, ahead: int = AHEAD) ->
         last = datetime.date(1970, 1, 1)
     starts = {"holdout": last - datetime.timedelta(ahead - 1), "future": last + datetime.timedelta(1)}
     first = starts["holdout"] - datetime.timedelta(HISTORY)
-    total = units_value(F.sum(to_units("sales"))).cast("double") + F.sum(to_rest("sales"))
-    days = materialize(lines.where(F.col("date") >= F.lit(first)).groupBy("store_nbr", "family", "date").agg(total.alias("sold")))
+    days = materialize(lines.where(F.col("date") >= F.lit(first)).groupBy("store_nbr", "family", "date").agg(exact_sum("sales").alias("sold")))
 
     national = holidays.where("national").select("date", F.lit(0).alias("holiday"))
     period = F.explode(F.array(*(F.struct(F.lit(name).alias("period"), F.lit(day).alias("start")) for name, day in starts.items())))

@@ -8,6 +8,7 @@ from it, so Catalyst prunes every column the question does not need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.plans import analyses, curated
 from shelfwise.plans.rollups import WideRollups
@@ -371,6 +372,19 @@ def apply_sales_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.wide()
 
 
+def live_store_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales per store after all deliveries, and the corrections that came too
+    late for them."""
+    from shelfwise.session import new_run_dir
+    from shelfwise.streaming.live_totals import LiveTotals, follow_deliveries
+
+    run = new_run_dir(spark, "live-totals")
+    live = LiveTotals(spark, source_dir, f"{run}/tables")
+    follow_deliveries(live, source_dir, f"{run}/checkpoint")
+    totals = live.totals().select(F.lit("total").alias("kind"), F.lit(None).cast("date").alias("delivery_date"), "*")
+    return totals.unionByName(live.corrections().withColumn("kind", F.lit("correction")))
+
+
 # ---------------------------------------------------------- curated sales
 
 
@@ -429,3 +443,31 @@ def families_sold_together(spark: SparkSession, source_dir: str) -> DataFrame:
     from shelfwise.plans.baskets import families_sold_together as together
 
     return together(curated.usable_lines(spark, source_dir))
+
+
+def level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When a store's sales of a family moved to another level for good."""
+    from shelfwise.plans.level_shifts import level_shifts as shifts
+
+    return shifts(curated.usable_lines(spark, source_dir))
+
+
+def sales_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much promotions, holidays, weekends, the oil price and time each move a
+    family's sales."""
+    from shelfwise.functions.dates import try_parse_date
+    from shelfwise.operators.consolidation import daily_oil_filled as filled
+    from shelfwise.plans.drivers import sales_drivers as drivers
+    from shelfwise.plans.wide import clean_from_source
+
+    # Unusable lines count as sales dates, too, but one without a date does not.
+    dates = read_extract(spark, source_dir, "store_sales").select(try_parse_date("date").alias("date")).where("date is not null")
+    oil = filled(dates, clean_from_source(spark, source_dir, "oil_prices"))
+    return drivers(curated.usable_lines(spark, source_dir), oil, holiday_per_date(spark, source_dir))
+
+
+def store_season_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores grouped by the yearly pattern of their sales."""
+    from shelfwise.plans.season_groups import store_season_groups as groups
+
+    return groups(curated.usable_lines(spark, source_dir))

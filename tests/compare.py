@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("store_sales", "stores", "daily_transactions", "oil_prices", "holiday_events")
+TABLES = ("store_sales", "stores", "daily_transactions", "oil_prices", "holiday_events", "sales_deliveries")
 
 
 def data_root() -> str:
