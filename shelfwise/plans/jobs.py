@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import in_months
 from shelfwise.plans import analyses, curated
 from shelfwise.plans.rollups import WideRollups
 from shelfwise.plans.wide import wide_from_source
@@ -27,6 +28,13 @@ def _rollups(spark: SparkSession, source_dir: str, shared: bool = False) -> Wide
     return WideRollups(wide_from_source(spark, source_dir), materialize=shared)
 
 
+def _lag_period(spark: SparkSession, source_dir: str) -> WideRollups:
+    """Rollups of the months that the lags are tested on; no other sales are summed.
+    The oil price is carried over all sales dates before."""
+    months = in_months("date", analyses.LAG_START, analyses.LAG_END)
+    return WideRollups(wide_from_source(spark, source_dir).where(months), materialize=True)
+
+
 def family_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.family_share(_rollups(spark, source_dir))
 
@@ -68,11 +76,11 @@ def oil_sales_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def oil_sales_best_lag(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.oil_sales_best_lag(_rollups(spark, source_dir, shared=True))
+    return analyses.oil_sales_best_lag(_lag_period(spark, source_dir))
 
 
 def oil_lag_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.oil_lag_correlations(_rollups(spark, source_dir, shared=True))
+    return analyses.oil_lag_correlations(_lag_period(spark, source_dir))
 
 
 def monthly_sales_oil_series(spark: SparkSession, source_dir: str) -> DataFrame:
