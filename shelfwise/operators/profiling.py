@@ -1,17 +1,18 @@
 """Profiles and column summaries of a table.
 
-A profile is one grouping over all columns with partial aggregation, so a
-group of copies that holds a large share of the rows is collapsed inside
-each task before the shuffle.  Nothing is collected to the driver except
-the final one-row results.
+Both are built from aggregates that each task sums up before the shuffle, so a
+group of copies that holds a large share of the rows costs no task more.  Nothing
+is collected to the driver except one row per table or column.
 """
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -92,10 +93,15 @@ def null_percentages(df: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> Column:
     """Scalar: rows that have at least one identical twin, originals
-    included (rows a, a, a, b give 3)."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    included (rows a, a, a, b give 3).
+
+    Rows are told apart by two 64-bit hashes with different seeds, so 16 bytes a
+    row are shuffled, whatever its width.  Hashes pass over nulls, so each row's
+    pattern of nulls is hashed, too."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    nulls = F.concat(*(F.when(c.isNull(), "1").otherwise("0") for c in columns))
+    prints = df.select(F.xxhash64(nulls, *columns).alias("a"), F.xxhash64(F.lit("second"), *columns, nulls).alias("b"))
+    groups = prints.groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint")
     ).scalar()
@@ -106,16 +112,12 @@ def profile(
 ) -> DataFrame:
     """A one-row profile record of a table.
 
-    Computed from one grouping of the table over all its columns (which
-    the duplicate count needs anyway): each distinct row and its
-    multiplicity give the row count, null counts and date range too, so
-    the table is read and shuffled once.  ``min_date``/``max_date`` are
+    Counts and the date range are summed up inside each task; only the search for
+    duplicates shuffles anything (see :func:`duplicate_rows`).  ``min_date``/``max_date`` are
     ``yyyy-MM-dd`` text; a text date column is compared as text, a date
     column as dates.  Tables without a date column get nulls.
     """
     cols = df.columns
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
     types = F.create_map(
         *[x for f in df.schema.fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))]
     )
@@ -125,7 +127,7 @@ def profile(
             for c in cols
             for x in (
                 F.lit(c),
-                F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), n)), F.lit(0)).cast("bigint"),
+                F.count_if(F.col(f"`{c}`").isNull()).cast("bigint"),
             )
         ]
     )
@@ -134,14 +136,14 @@ def profile(
         max_date = F.max(date_column).cast("string")
     else:
         min_date = max_date = F.lit(None).cast("string")
-    return groups.agg(
+    return df.agg(
         F.lit(stage).alias("stage"),
         F.lit(dataset).alias("dataset"),
-        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("row_count"),
+        F.count(F.lit(1)).alias("row_count"),
         F.lit(len(cols)).cast("int").alias("column_count"),
         types.alias("types"),
         nulls.alias("null_counts"),
-        F.coalesce(F.sum(F.when(n > 1, n)), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        duplicate_rows(df).alias("duplicate_rows"),
         min_date.alias("min_date"),
         max_date.alias("max_date"),
     )
@@ -184,53 +186,84 @@ def _numeric_columns(df: DataFrame) -> list[str]:
 #: Accuracy of the approximate quantiles that bound the search for exact ones.
 _ACCURACY = 10_000
 
+#: Bounds of three bands, each sure to hold one quartile of ``_ACCURACY`` values or more.
+_AROUND = [q + side * 4 / _ACCURACY for q in QUARTILES for side in (-1, 1)]
+
+#: A band is cut into so many parts to narrow it, and values that may be ranked at once.
+_PARTS, _MOST_RANKED = 200, 1_000_000
+
+
+@dataclass(frozen=True)
+class _Band:
+    """Values of a column from ``low`` to ``high``, among them those at ``position`` and
+    after it (from 0, in the order of all values).  ``below`` values are less than
+    ``start``; what lies between ``start`` and ``low`` is yet to be counted."""
+
+    column: str
+    p: float
+    position: float
+    low: float
+    high: float
+    start: float = float("-inf")
+    below: int = 0
+
+    def value(self) -> Column:
+        return F.col(f"`{self.column}`").cast("double")
+
+    def holds(self) -> Column:
+        return self.value().between(F.lit(self.low), F.lit(self.high))
+
+    def narrowed(self, below: int, inside: int, parts: list[float]) -> tuple[_Band, float]:
+        """The parts of the band around the position, and about how many values they hold."""
+        share, margin = (self.position - below) / inside, 2 / _ACCURACY + 2 / inside
+        first, last = math.floor((share - margin) * _PARTS), math.ceil((share + margin) * _PARTS)
+        low = parts[first] if first > 0 else self.low
+        high = parts[last] if last < _PARTS else self.high
+        size = inside * (min(last, _PARTS) - max(first, 0)) / _PARTS
+        return replace(self, low=low, high=high, start=self.low, below=below), size
+
+
+def _exact_quartiles(df: DataFrame, columns: list[Row]) -> DataFrame:
+    """Exact quartiles of numeric columns, interpolated between the two nearest ranks
+    (position ``p * (count - 1)``).  ``columns`` holds each one's name, count and
+    approximate quantiles ``around`` the quartiles.
+
+    A first read counts what lies below a narrow band around each quartile and cuts the
+    band into parts; a second one ranks the values of the parts next to the quartile.
+    Bands that would still hold too many are narrowed again.  So no column is sorted, the
+    ranked values do not grow with the table, and a value shared by many rows costs one
+    row a task."""
+    bands = []
+    for c in columns:
+        # Columns of few values are ranked whole; NaN comes after all numbers.
+        bounds = c.around if c["count"] >= _ACCURACY else [float("-inf"), float("nan")] * len(QUARTILES)
+        bands += [_Band(c.column_name, q, q * (c["count"] - 1), *bounds[2 * i : 2 * i + 2]) for i, q in enumerate(QUARTILES)]
+    parts = [i / _PARTS for i in range(_PARTS + 1)]
+    open_bands = {i for i, band in enumerate(bands) if band.low > float("-inf")}
+    while open_bands:
+        found = df.agg(
+            *(F.count_if(bands[i].value() < F.lit(bands[i].low)).alias(f"below{i}") for i in open_bands),
+            *(F.count_if(bands[i].holds()).alias(f"inside{i}") for i in open_bands),
+            *(F.percentile_approx(F.when(bands[i].holds(), bands[i].value()), parts, _ACCURACY).alias(f"parts{i}") for i in open_bands),
+        ).first()
+        for i in list(open_bands):
+            last = bands[i]
+            bands[i], size = last.narrowed(found[f"below{i}"], found[f"inside{i}"], found[f"parts{i}"])
+            # One value that fills the band is one row to rank.
+            if size <= _MOST_RANKED or (bands[i].low, bands[i].high) == (last.low, last.high) or bands[i].low == bands[i].high:
+                open_bands.remove(i)
+
+    def entry(i: int, band: _Band) -> Column:
+        # Values before the band count together, as a null, which comes first.
+        value = F.when(band.value() >= F.lit(band.low), band.value())
+        return F.when(band.value().between(F.lit(band.start), F.lit(band.high)), F.struct(F.lit(i).alias("band"), value.alias("v")))
 
-def exact_quartiles(tables: dict[str, DataFrame]) -> DataFrame | None:
-    """Exact quartiles of every numeric column of every table, interpolated
-    between the two nearest ranks (position ``p * (count - 1)``).
-
-    Approximate quantiles just below and above each quartile bound a narrow
-    band that is sure to hold both ranks.  Values below a band are only
-    counted, and those in it are counted by value before the shuffle, so no
-    column is sorted and a value shared by many rows costs one row a task.
-    None when there is no number at all.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        parts = pool.map(lambda item: _table_quartiles(item[1], item[0]), tables.items())
-        found = [part for part in parts if part is not None]
-    return reduce(DataFrame.unionByName, found) if found else None
-
-
-def _table_quartiles(df: DataFrame, dataset: str) -> DataFrame | None:
-    values = {c: F.col(f"`{c}`").cast("double") for c in _numeric_columns(df)}
-    if not values:
-        return None
-    n_values = df.agg(*(F.count(v).alias(c) for c, v in values.items())).first().asDict()
-
-    def around(c: str) -> list[float]:
-        margin = 2 / _ACCURACY + 2 / n_values[c]
-        return [min(max(p, 0.0), 1.0) for q in QUARTILES for p in (q - margin, q + margin)]
-
-    filled = [c for c in values if n_values[c]]
-    if not filled:
-        return None
-    bounds = df.agg(*(F.percentile_approx(values[c], around(c), _ACCURACY).alias(c) for c in filled)).first()
-    # Three bands for each column: a bounded list.
-    bands = [(c, q, *bounds[c][2 * i : 2 * i + 2]) for c in filled for i, q in enumerate(QUARTILES)]
-    below = df.agg(*(F.count_if(values[c] < F.lit(low)).alias(str(i)) for i, (c, _, low, _) in enumerate(bands))).first()
-
-    def in_band(i: int, c: str, low: float, high: float) -> Column:
-        found = F.struct(F.lit(i).alias("band"), values[c].alias("v"))
-        return F.when(values[c].between(F.lit(low), F.lit(high)), found)
-
-    inside = [in_band(i, c, low, high) for i, (c, _, low, high) in enumerate(bands)]
     wanted = df.sparkSession.createDataFrame(
-        [(i, c, q, q * (n_values[c] - 1), int(below[i])) for i, (c, q, _, _) in enumerate(bands)],
+        [(i, band.column, band.p, band.position, band.below) for i, band in enumerate(bands)],
         "band int, column_name string, p double, position double, below bigint",
     )
-    found = df.select(F.explode(F.array_compact(F.array(*inside))).alias("x"))
+    found = df.select(F.explode(F.array_compact(F.array(*(entry(i, band) for i, band in enumerate(bands))))).alias("x"))
     found = found.groupBy("x.band", "x.v").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(wanted), "band")
-    # The window holds the distinct values of one band, not a column.
     up_to = F.col("below") + F.sum("n").over(Window.partitionBy("band").orderBy("v"))
     ranked = found.withColumn("end", up_to).withColumn("start", F.col("end") - F.col("n"))
 
@@ -241,12 +274,24 @@ def _table_quartiles(df: DataFrame, dataset: str) -> DataFrame | None:
     low, high = at(F.floor("position")), at(F.ceil("position"))
     quartile = ranked.groupBy("column_name", "p").agg((low + (high - low) * share).alias("q"))
     named = [F.max(F.when(F.col("p") == F.lit(q), F.col("q"))).alias(n) for q, n in zip(QUARTILES, ("q25", "median", "q75"))]
-    return quartile.groupBy(F.lit(dataset).alias("dataset"), "column_name").agg(*named)
+    return quartile.groupBy("column_name").agg(*named)
+
+
+def _exact_summaries(df: DataFrame, dataset: str) -> DataFrame:
+    """:func:`_column_summaries` with exact quartiles; reads the table three times."""
+    summary = _column_summaries(df, dataset, None)
+    rows = summary.collect()  # One for each column.
+    kept = df.sparkSession.createDataFrame(rows, summary.schema).drop("around")
+    numbers = [row for row in rows if row.around]
+    if not numbers:
+        return kept
+    return kept.drop("q25", "median", "q75").join(F.broadcast(_exact_quartiles(df, numbers)), "column_name", "left")
 
 
 def _column_summaries(df: DataFrame, dataset: str, approx_accuracy: int | None) -> DataFrame:
-    """One row per column: counts, mean, deviation, min and max as text,
-    and approximate quartiles when ``approx_accuracy`` is given."""
+    """One row per column: counts, mean, deviation, min and max as text, and
+    approximate quartiles when ``approx_accuracy`` is given, else the quantiles
+    ``around`` them."""
     aggs = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
@@ -265,6 +310,8 @@ def _column_summaries(df: DataFrame, dataset: str, approx_accuracy: int | None)
             stats += [qs[0].alias("q25"), qs[1].alias("median"), qs[2].alias("q75")]
         else:
             stats += [F.lit(None).cast("double").alias(n) for n in ("q25", "median", "q75")]
+        around = F.percentile_approx(c.cast("double"), _AROUND, _ACCURACY) if num and approx_accuracy is None else F.lit(None)
+        stats.append(around.cast("array<double>").alias("around"))
         aggs.append(F.struct(*stats))
     summary = df.agg(F.array(*aggs).alias("_cols")).select(F.inline("_cols"))
     return summary.withColumn("dataset", F.lit(dataset))
@@ -287,14 +334,12 @@ def describe_tables(
     rank error ``1/accuracy``), which needs bounded memory per task and no
     sort; the other statistics stay exact.
     """
-    summaries = None
-    for dataset, df in tables.items():
-        part = _column_summaries(df, dataset, None if exact else accuracy)
-        summaries = part if summaries is None else summaries.unionByName(part)
-    if exact and (quartiles := exact_quartiles(tables)) is not None:
-        summaries = summaries.drop("q25", "median", "q75").join(
-            quartiles, ["dataset", "column_name"], "left"
-        )
+    def summarise(item: tuple[str, DataFrame]) -> DataFrame:
+        dataset, df = item
+        return _exact_summaries(df, dataset) if exact else _column_summaries(df, dataset, accuracy)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        summaries = reduce(DataFrame.unionByName, pool.map(summarise, tables.items()))
     return summaries.select(*DESCRIBE_COLUMNS)
 
 
