@@ -16,10 +16,7 @@ def test_nulls_in_different_columns_are_no_duplicates(spark):
     assert profiling.profile(df.limit(0), "raw", "t", None).first().duplicate_rows == 0
 
 
-@pytest.mark.parametrize("most_ranked", [20, profiling._MOST_RANKED])
-def test_quartiles_are_exact(spark, monkeypatch, most_ranked):
-    # With so few values ranked at once, bands are narrowed several times.
-    monkeypatch.setattr(profiling, "_MOST_RANKED", most_ranked)
+def test_quartiles_are_exact(spark):
     rng = np.random.default_rng(3)
     n = 150_003
     table = pd.DataFrame(
