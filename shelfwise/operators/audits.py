@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import is_bad_date_text, try_parse_date
 from shelfwise.functions.numeric import to_rest, to_units, units_total
-from shelfwise.operators.consolidation import daily_oil_filled
+from shelfwise.operators.consolidation import by_store_day, daily_oil_filled
 
 
 def date_text_check(raw: DataFrame, dataset: str, column: str = "date") -> DataFrame:
@@ -103,7 +103,7 @@ def join_coverage_audit(
     s = (
         sales.select("date", "store_nbr")
         .join(store_m, "store_nbr", "left")
-        .join(day_m, ["date", "store_nbr"], "left")
+        .join(by_store_day(day_m), ["date", "store_nbr"], "left")
         # One row per calendar date each.
         .join(F.broadcast(oil_daily), "date", "left")
         .join(F.broadcast(hol_dates), "date", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import year_month
 from shelfwise.functions.numeric import safe_ratio, to_rest, to_units, units_total
+from shelfwise.operators.consolidation import by_store_day
 from shelfwise.session import materialize
 
 DIMENSIONS = ("year_month", "state", "family", "national")
@@ -30,7 +31,7 @@ def dashboard_cube(lines: DataFrame, transactions: DataFrame, holidays: DataFram
     )
     receipts = transactions.groupBy("date", "store_nbr").agg(F.max("transactions").alias("receipts"))
     store_day = Window.partitionBy("date", "store_nbr").orderBy("family")
-    sold = sold.join(receipts, ["date", "store_nbr"], "left").withColumn("first", F.row_number().over(store_day) == 1)
+    sold = sold.join(by_store_day(receipts), ["date", "store_nbr"], "left").withColumn("first", F.row_number().over(store_day) == 1)
     # One row for each date of the calendar.
     sold = sold.join(F.broadcast(holidays.select("date", "national")), "date", "left").withColumn("national", F.coalesce("national", F.lit(False)))
     months = sold.groupBy("store_nbr", year_month("date").alias("year_month"), "state", "family", "national").agg(

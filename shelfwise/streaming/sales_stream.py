@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import parse_date_strict
 from shelfwise.functions.numeric import to_rest, to_units, units_value
 from shelfwise.operators.cleaning import clean_table
-from shelfwise.operators.consolidation import daily_oil_filled, holiday_per_date, widen
+from shelfwise.operators.consolidation import by_store_day, daily_oil_filled, holiday_per_date, widen
 from shelfwise.plans.wide import clean_from_source
 from shelfwise.schemas import source_schema
 from shelfwise.sources import fs
@@ -192,7 +192,7 @@ def store_day_totals_stream(
     raw = read_sales_stream(spark, source_dir, max_files_per_trigger)
     rows = raw.select(
         parse_date_strict("date", "store_sales.date").alias("date"), "store_nbr", "family", "sales"
-    ).join(tx, ["date", "store_nbr"], "left")
+    ).join(by_store_day(tx), ["date", "store_nbr"], "left")
     agg = rows.groupBy("date", "store_nbr").agg(
         F.sum(to_units("sales")).alias("sales_units"),
         F.sum(to_rest("sales")).alias("sales_rest"),

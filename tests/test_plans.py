@@ -2,7 +2,11 @@
 fact are never unpartitioned, and date filters reach the Parquet scan."""
 
 import os
+import re
 
+import pytest
+
+from builders import day, sale, write_extracts
 from shelfwise.plans import analyses, jobs
 from shelfwise.plans.wide import wide_from_source
 
@@ -33,3 +37,11 @@ def test_forward_fill_window_is_over_dates_not_rows(spark, data_dir):
     # The only unpartitioned window orders the distinct sales dates.
     assert plan.count("Window [last(") == 1
     assert "Aggregate [date#" in plan
+
+
+@pytest.mark.parametrize("name", ["chain_daily_totals", "family_share", "store_ranking", "wide_null_audit", "join_coverage_audit"])
+def test_store_days_are_not_broadcast(spark, scratch, name):
+    # Their number grows with the sales, however small the files look.
+    src = write_extracts(spark, scratch, sales=[sale(1, day(1))], stores=[(1, "X", "S", "A", 1)], transactions=[(day(1), 1, 5)])
+    joins = [line for line in plan_text(getattr(jobs, name)(spark, src)).splitlines() if re.search(r"Join \[date#\d+, store_nbr#", line)]
+    assert joins and not any("BroadcastHashJoin" in line for line in joins)
