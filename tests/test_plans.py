@@ -7,7 +7,7 @@ import re
 import pytest
 
 from builders import day, sale, write_extracts
-from shelfwise.plans import analyses, jobs
+from shelfwise.plans import analyses, curated, jobs
 from shelfwise.plans.wide import wide_from_source
 
 
@@ -45,3 +45,12 @@ def test_store_days_are_not_broadcast(spark, scratch, name):
     src = write_extracts(spark, scratch, sales=[sale(1, day(1))], stores=[(1, "X", "S", "A", 1)], transactions=[(day(1), 1, 5)])
     joins = [line for line in plan_text(getattr(jobs, name)(spark, src)).splitlines() if re.search(r"Join \[date#\d+, store_nbr#", line)]
     assert joins and not any("BroadcastHashJoin" in line for line in joins)
+
+
+@pytest.mark.parametrize("analysis", [curated.monthly_seasonality])
+def test_sales_lines_are_read_once(spark, scratch, analysis):
+    lines = spark.sql("select 1L as id, date'2015-03-02' as date, 1L as store_nbr, 'A' as family, 2.0D as sales")
+    lines.write.parquet(f"{scratch}/lines")
+    found = analysis(spark.read.parquet(f"{scratch}/lines"))
+    # What the result is made of was summed before, in one pass.
+    assert found.inputFiles() and not any(f"{scratch}/lines" in path for path in found.inputFiles())
