@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import exact_sum
+from shelfwise.session import materialize
 
 #: Fewest weeks in a run, the price of a run in variances of the noise (times the
 #: logarithm of the series' length), and the least variance assumed.
@@ -35,6 +36,8 @@ def level_shifts(lines: DataFrame) -> DataFrame:
     week = F.trunc("date", "week").alias("week")
     days = lines.groupBy("date", "store_nbr", "family").agg(exact_sum("sales").alias("sold"))
     stores = days.groupBy("store_nbr", "family", week).agg(exact_sum("sold").alias("sold"), F.count("*").alias("days"))
+    # Stored, since the chain's level is made of them, too.
+    stores = materialize(stores)
     chain = stores.groupBy("family", "week").agg((exact_sum("sold") / F.sum("days")).alias("usual"))
     both = stores.join(chain, ["family", "week"]).withColumn("own", F.col("sold") / F.col("days"))
     usable = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("own", "usual")]

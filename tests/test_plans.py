@@ -7,7 +7,7 @@ import re
 import pytest
 
 from builders import day, sale, write_extracts
-from shelfwise.plans import analyses, curated, jobs
+from shelfwise.plans import analyses, curated, jobs, level_shifts
 from shelfwise.plans.wide import wide_from_source
 
 
@@ -47,7 +47,7 @@ def test_store_days_are_not_broadcast(spark, scratch, name):
     assert joins and not any("BroadcastHashJoin" in line for line in joins)
 
 
-@pytest.mark.parametrize("analysis", [curated.monthly_seasonality])
+@pytest.mark.parametrize("analysis", [curated.monthly_seasonality, level_shifts.level_shifts])
 def test_sales_lines_are_read_once(spark, scratch, analysis):
     lines = spark.sql("select 1L as id, date'2015-03-02' as date, 1L as store_nbr, 'A' as family, 2.0D as sales")
     lines.write.parquet(f"{scratch}/lines")
