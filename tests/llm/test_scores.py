@@ -11,7 +11,7 @@ from corpus import words_of
 from shelfwise.llm import outliers
 from shelfwise.llm.gated_network import GatedNetwork, WordTable, windows
 from shelfwise.llm.outliers import judge_quality
-from shelfwise.llm.preferences import score_quality
+from shelfwise.llm.preferences import N_FEATURES, pair_blocks, score_quality
 from shelfwise.llm.toxicity import score_toxicity
 from shelfwise.llm.words import TextSlice, byte_slices
 
@@ -113,6 +113,16 @@ def test_held_out_documents_are_told_apart(labelled, score, label):
     assert np.mean([(scores[i] >= 0.3) == bool(y) for i, y in truth.items()]) > 0.97
 
 
+@pytest.mark.parametrize("rare", [3, 400])
+def test_every_label_is_paired(spark, rare):
+    x = F.array(*(F.col("id").cast("double") for _ in range(N_FEATURES)))
+    known = spark.range(3000).select("id", (F.col("id") >= rare).cast("int").alias("label"), x.alias("x"))
+    blocks = pair_blocks(known, {0: rare, 1: 3000 - rare}).collect()
+    assert len(blocks) > 5 and all(row.better and row.worse for row in blocks)
+    assert sorted(v for row in blocks for v in row.better[::N_FEATURES]) == list(range(rare, 3000))
+    assert {v for row in blocks for v in row.worse} == set(range(rare))
+
+
 def test_toxicity_is_learnt_from_long_texts(spark):
     # Every text is of 1500 to 3000 words; the made-up slurs stand anywhere in it.
     draw, rows = random.Random(8), []
