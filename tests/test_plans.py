@@ -54,3 +54,10 @@ def test_sales_lines_are_read_once(spark, scratch, analysis):
     found = analysis(spark.read.parquet(f"{scratch}/lines"))
     # What the result is made of was summed before, in one pass.
     assert found.inputFiles() and not any(f"{scratch}/lines" in path for path in found.inputFiles())
+
+
+def test_store_texts_are_joined_after_the_sales_are_shuffled(spark, data_dir):
+    plan = wide_from_source(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    # The outer join, printed first, comes last.
+    stores, store_days = (re.search(rf"Join LeftOuter, \({key}", plan).start() for key in ("store_nbr", r"\(date"))
+    assert stores < store_days
