@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,10 @@ DAY = "stored_day"
 UNDATED = "undated"
 
 
+def day_of_row() -> Column:
+    return F.coalesce(F.col("date").cast("string"), F.lit(UNDATED))
+
+
 @dataclass(frozen=True)
 class State:
     number: int = 0
@@ -56,13 +60,14 @@ class DayTables:
         return self.spark.read.schema(self.schemas[table]).parquet(*folders)
 
     def write(self, table: str, rows: DataFrame) -> dict[str, str]:
-        """Store whole days; returns their folders, for :meth:`publish`."""
+        """Store whole days; returns their folders, for :meth:`publish`.  Rows that
+        have the column ``DAY`` are laid out by it already."""
         folder = f"{self.root}/{table}/{uuid.uuid4().hex[:12]}"
-        day = F.coalesce(F.col("date").cast("string"), F.lit(UNDATED))
         # A day is dealt to as many tasks as its share of a usual session's shuffles.
         spread = F.pmod(F.xxhash64("id"), F.lit(1 + int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 50))
-        dealt = rows.withColumn(DAY, day).repartition(DAY, spread).sortWithinPartitions(DAY, "store_nbr", "family", "id")
-        dealt.write.partitionBy(DAY).parquet(folder)
+        if DAY not in rows.columns:
+            rows = rows.withColumn(DAY, day_of_row()).repartition(DAY, spread).sortWithinPartitions(DAY, "store_nbr", "family", "id")
+        rows.write.partitionBy(DAY).parquet(folder)
         names = [n for n in fs.list_names(self.spark, folder) if n.startswith(f"{DAY}=")]
         return {name.split("=", 1)[1]: f"{folder}/{name}" for name in names}
 

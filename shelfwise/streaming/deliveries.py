@@ -7,7 +7,7 @@ price changes because a date with a quote now has sales, are written anew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import parse_date_strict
@@ -15,7 +15,7 @@ from shelfwise.operators.consolidation import daily_oil_filled, holiday_per_date
 from shelfwise.plans.wide import clean_from_source
 from shelfwise.schemas import WIDE_DDL
 from shelfwise.session import materialize
-from shelfwise.sources.day_tables import UNDATED, DayTables, State
+from shelfwise.sources.day_tables import DAY, UNDATED, DayTables, State, day_of_row
 from shelfwise.streaming.sales_stream import read_sales_stream
 
 SALES_DDL = "id bigint, date date, store_nbr bigint, family string, sales double, onpromotion bigint"
@@ -25,10 +25,6 @@ SALES_DDL = "id bigint, date date, store_nbr bigint, family string, sales double
 MOST_BROADCAST = 500_000
 
 
-def _day_of_line() -> Column:
-    return F.coalesce(F.col("date").cast("string"), F.lit(UNDATED))
-
-
 def _ids(lines: DataFrame, few: bool) -> DataFrame:
     ids = lines.select("id").distinct()
     return F.broadcast(ids) if few else ids
@@ -75,9 +71,9 @@ class SalesStore:
     def _touched_days(self, state: State, lines: DataFrame, few: bool) -> list[Row]:
         """The days that each delivery adds a line to or takes one from.  Stored
         lines are searched once for all of them."""
-        stored = self.tables.read("sales", state).select("id", _day_of_line().alias("stored_day")).join(_ids(lines, few), "id", "left_semi")
-        last = F.lag(_day_of_line()).over(Window.partitionBy("id").orderBy("delivery_date"))
-        days = lines.select("id", "delivery_date", _day_of_line().alias("day"), last.alias("last_day")).join(stored, "id", "left")
+        stored = self.tables.read("sales", state).select("id", day_of_row().alias("stored_day")).join(_ids(lines, few), "id", "left_semi")
+        last = F.lag(day_of_row()).over(Window.partitionBy("id").orderBy("delivery_date"))
+        days = lines.select("id", "delivery_date", day_of_row().alias("day"), last.alias("last_day")).join(stored, "id", "left")
         day = F.explode(F.array("day", F.coalesce("last_day", "stored_day"))).alias("day")
         days = days.select("delivery_date", day).where("day is not null")
         # At most one value for each day of the calendar.
@@ -91,7 +87,7 @@ class SalesStore:
         stale = changed | {day for day, price in prices.items() if day in old_prices and old_prices[day] != price}
         transactions = self._transactions.where(F.col("date").cast("string").isin(*stale)) if last.number else self._transactions
         oil = self.spark.createDataFrame(list(prices.items()), "date string, oil_price double").withColumn("date", F.col("date").cast("date"))
-        wide = widen(self.tables.read("sales", new, stale), self._stores, transactions, oil, self._holidays)
+        wide = widen(self.tables.read("sales", new, stale), self._stores, transactions, oil, self._holidays, folder=(DAY, day_of_row()))
         wide_written = self.tables.write("wide", wide)
         return self.tables.publish(last, change, {"sales": written, "wide": wide_written}, {"sales": changed, "wide": stale})
 
